@@ -101,7 +101,7 @@ def publish_rating_log(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-_JAVA_SCORE = ("CASE WHEN isnan(score) THEN 'NaN' WHEN score = floor(score) AND abs(score) < 1e7 "
+_JAVA_SCORE = ("CASE WHEN (CAST(score AS VARCHAR) ILIKE '%nan') THEN 'NaN' WHEN score = floor(score) AND abs(score) < 1e7 "
                "THEN CAST(CAST(score AS BIGINT) AS VARCHAR) || '.0' ELSE CAST(score AS VARCHAR) END")
 REQUEST_RATING_LOG_SQL = f"""
 SELECT request_id, 'USER_RATING_LOG_PREFIX' || uid || '|' || mid || '|' || ({_JAVA_SCORE}) || '|' || "timestamp" AS value

@@ -34,7 +34,7 @@ def average_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 AVERAGE_SCORES_SQL = """
-SELECT mid, CASE WHEN bool_or(isnan(score)) THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score
+SELECT mid, CASE WHEN bool_or((CAST(score AS VARCHAR) ILIKE '%nan')) THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score
 FROM ratings GROUP BY mid
 """
 
@@ -46,7 +46,7 @@ _MEMBERS = f"""(SELECT g.genre, m.mid, a.avg_score
   JOIN {_GENRES} g ON strpos(lower(m.genres), lower(g.genre)) > 0)"""
 _TOP = f"""(SELECT genre, rank, rid, r FROM (
   SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY
-      CASE WHEN isnan(avg_score) THEN 1 ELSE 0 END DESC, avg_score DESC, mid) AS INTEGER) AS rank,
+      CASE WHEN (CAST(avg_score AS VARCHAR) ILIKE '%nan') THEN 1 ELSE 0 END DESC, avg_score DESC, mid) AS INTEGER) AS rank,
     mid AS rid, avg_score AS r FROM {_MEMBERS}) WHERE rank <= 10)"""
 
 
