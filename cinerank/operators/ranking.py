@@ -27,6 +27,18 @@ def rank_within(
     return ranked
 
 
+SCORE_DIGITS = 9
+
+
+def score_desc(c: str = "r") -> Column:
+    """Descending order on a summed score, rounded to 9 decimals first.
+
+    Sums of the same terms in a different order differ in their last bits;
+    rounding lets mathematically equal scores tie, so the id tie-break decides.
+    """
+    return F.round(F.col(c), SCORE_DIGITS).desc()
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` (a distributed take-ordered), numbered from 1."""
     head = df.orderBy(*order).limit(n)

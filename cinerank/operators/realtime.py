@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import decimal_double, strict_long
 from cinerank.operators.lists import nest_ranked
-from cinerank.operators.ranking import rank_within
+from cinerank.operators.ranking import rank_within, score_desc
 from cinerank.operators.users import USER_RATING_LOG_PREFIX, rating_log_text
 
 LOG_KEY = "log"
@@ -137,7 +137,7 @@ def realtime_scores(candidates: DataFrame, recent: DataFrame, sims: DataFrame,
         - F.log2(F.greatest(F.col("low"), F.lit(1)).cast("double"))
     )
     out = scored.select("event_id", "uid", F.col("c").alias("rid"), r.alias("r"))
-    return rank_within(out, ["event_id"], [F.col("r").desc(), F.col("rid").asc()]).select(
+    return rank_within(out, ["event_id"], [score_desc("r"), F.col("rid").asc()]).select(
         "event_id", "uid", "rank", "rid", "r"
     )
 
