@@ -158,3 +158,54 @@ def scan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SCAN_RATINGS_SQL = "SELECT uid, mid, score, \"timestamp\" FROM ratings"
+
+
+def statistics_job(ratings: DataFrame, movies: DataFrame, out_root: str, k: int = 10) -> dict[str, str]:
+    """Nightly statistics job: publish rating counts, monthly counts, mean scores and genre top lists.
+
+    Every table is written as a new version under ``out_root`` (see
+    :mod:`cinerank.sources.snapshots`), replacing the previous one for
+    readers; a stopped run leaves no partial table behind.  The genre lists
+    are stored as one ``(genre, recs)`` row per genre.
+    """
+    from cinerank.operators import lists
+    from cinerank.sources import snapshots
+
+    averages = stats.average_scores(ratings)
+    top = stats.genre_top_movies(stats.genre_members(movies, averages), k=k)
+    version = snapshots.new_version()
+    outputs = {
+        "rating_counts": (stats.rating_counts(ratings), ["mid"]),
+        "monthly_rating_counts": (stats.monthly_rating_counts(ratings), ["mid", "year_month"]),
+        "average_scores": (averages, ["mid"]),
+        "genre_top_movies": (lists.nest_ranked(top, "genre"), ["genre"]),
+    }
+    return {name: snapshots.publish(df, f"{out_root}/{name}", keys, version=version)
+            for name, (df, keys) in outputs.items()}
+
+
+def compute_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the statistics job into a fresh folder and returns the stored genre lists."""
+    from cinerank.session import fresh_location
+
+    t = Tables(spark, tables_dir)
+    paths = statistics_job(t.ratings, t.movies, fresh_location(spark, "statistics"))
+    return spark.read.parquet(paths["genre_top_movies"])
+
+
+COMPUTE_STATISTICS_SQL = f"""
+SELECT genre, list({{'rid': rid, 'r': r}} ORDER BY rank) AS recs FROM {_TOP} GROUP BY genre
+"""
+
+
+def publish_average_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the mean scores as a new table version ordered by movie id and reads it back."""
+    from cinerank.session import fresh_location
+    from cinerank.sources import snapshots
+
+    root = f"{fresh_location(spark, 'average_scores')}/average_scores"
+    snapshots.publish(average_scores(spark, tables_dir), root, sort_keys=["mid"])
+    return snapshots.read_latest(spark, root)
+
+
+PUBLISH_AVERAGE_SCORES_SQL = AVERAGE_SCORES_SQL
