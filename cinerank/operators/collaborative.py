@@ -74,10 +74,12 @@ def rating_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataF
     u = user_factors.select("uid", F.col("features").alias("uf"))
     i = item_factors.select("mid", F.col("features").alias("itf"))
     scored = rows.join(u, "uid").join(i, "mid").select("score", dot("uf", "itf").alias("prediction"))
+    # NaN predictions are skipped inside the aggregate rather than by a filter,
+    # which the optimizer would push into the join and evaluate twice.
+    ok = ~F.isnan("prediction")
     err = F.col("score") - F.col("prediction")
-    return scored.where(~F.isnan("prediction")).agg(
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n")
-    )
+    totals = scored.agg(F.sum(F.when(ok, err * err)).alias("sse"), F.count_if(ok).alias("n"))
+    return totals.select(F.sqrt(F.try_divide("sse", "n")).alias("rmse"), "n")
 
 
 def user_recommendations(raters: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
