@@ -72,8 +72,20 @@ def event_order() -> list[Column]:
     return [F.col("timestamp").asc(), F.col("event_id").asc()]
 
 
-def recent_ratings(events: DataFrame, size: int = 20) -> DataFrame:
-    """For each event, the user's latest ``size`` events up to and including it, newest first."""
+def recent_ratings(events: DataFrame, size: int = 20, partitions: int | None = None) -> DataFrame:
+    """For each event, the user's latest ``size`` events up to and including it, newest first.
+
+    Runs as an ordered scan over range partitions, so a user with a large
+    share of all events is split across tasks (see
+    :mod:`cinerank.operators.sequences`).
+    """
+    from cinerank.operators.sequences import latest_events_lists
+
+    return latest_events_lists(events, size, partitions)
+
+
+def recent_ratings_window(events: DataFrame, size: int = 20) -> DataFrame:
+    """The same lists as :func:`recent_ratings` from one window per user (one task per user)."""
     frame = Window.partitionBy("uid").orderBy(*event_order()).rowsBetween(1 - size, 0)
     return events.select(
         "event_id", "uid",
@@ -93,7 +105,21 @@ def unseen_candidates(events: DataFrame, sims: DataFrame, ratings: DataFrame, k:
     movies of the user's events up to and including this one.
     """
     e = events.select("event_id", "uid", "mid", "timestamp")
-    neighbours = e.join(sims.select("mid", "rid", "r"), "mid").select("event_id", "uid", "timestamp", "rid", "r")
+    # At most `history` of a movie's neighbours can be seen by the user, so only
+    # its best k + history neighbours can reach the top k: an exact cut that
+    # keeps a movie with a huge neighbour list from multiplying every event.
+    history = (
+        ratings.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(events.groupBy("uid").agg(F.count(F.lit(1)).alias("n")))
+        .groupBy("uid").agg(F.sum("n").alias("history"))
+    )
+    ranked = rank_within(sims.select("mid", "rid", "r"), ["mid"], [F.col("r").desc(), F.col("rid").asc()], None,
+                         "nrank")
+    neighbours = (
+        e.join(history, "uid").join(ranked, "mid")
+        .where(F.col("nrank") <= F.lit(k) + F.col("history"))
+        .select("event_id", "uid", "timestamp", "rid", "r")
+    )
     stored = ratings.select("uid", F.col("mid").alias("rid")).distinct()
     unseen = neighbours.join(stored, ["uid", "rid"], "left_anti")
     earlier = events.select(

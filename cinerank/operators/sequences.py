@@ -1,0 +1,136 @@
+"""Per-user "latest N events" lists that stay balanced when one user holds most events.
+
+A window partitioned by user puts each user's whole history in one task.
+Here events are instead range-partitioned on ``(uid, timestamp, event_id)``,
+so a hot user's history is cut into ordered slices across many tasks.  Each
+slice needs only the last ``size - 1`` events before it; those are gathered
+from the tail of every slice (at most ``size - 1`` rows per partition) and
+handed to the slice that continues the same user.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cinerank.operators.ranking import rank_within
+from cinerank.session import checkpoint_root
+
+ORDER = ["uid", "timestamp", "event_id"]
+EDGE_SCHEMA = "kind string, part int, uid bigint, timestamp bigint, event_id bigint, mid bigint, score double"
+RECENT_SCHEMA = "event_id bigint, uid bigint, recent array<struct<mid:bigint,score:double>>"
+OUTPUT_ROWS = 65536
+
+
+def _columns(table: pa.Table, names):
+    return [table.column(n).to_numpy() for n in names]
+
+
+def _edge_kernel(keep: int):
+    """Per partition: its first user, and the last ``keep`` events of its last user."""
+
+    def run(batches):
+        first = None
+        tail = None
+        part = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if first is None:
+                first = batch.slice(0, 1)
+                part = batch.column("part")[0].as_py()
+            chunk = pa.Table.from_batches([batch])
+            tail = chunk if tail is None else pa.concat_tables([tail, chunk])
+            if tail.num_rows > keep:
+                tail = tail.slice(tail.num_rows - keep, keep)
+        if first is None:
+            return
+        cols = ["uid", "timestamp", "event_id", "mid", "score"]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(["first"]), pa.array([part], pa.int32())] + [first.column(c) for c in cols],
+            names=["kind", "part"] + cols)
+        if keep > 0 and tail is not None:
+            last_uid = tail.column("uid")[tail.num_rows - 1].as_py()
+            mask = pc.equal(tail.column("uid"), last_uid)
+            kept = tail.filter(mask).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(["tail"] * kept.num_rows), pa.array([part] * kept.num_rows, pa.int32())]
+                + [kept.column(c).chunk(0) if kept.column(c).num_chunks else pa.array([], kept.column(c).type)
+                   for c in cols],
+                names=["kind", "part"] + cols)
+
+    return run
+
+
+def _scan_kernel(carries: dict, size: int):
+    """Per partition: each event's latest ``size`` events of its user, newest first."""
+
+    def run(batches):
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+        part = table.column("part")[0].as_py()
+        uid, ts, eid, mid, score = _columns(table, ["uid", "timestamp", "event_id", "mid", "score"])
+        carry = carries.get(part, [])
+        n_carry = len(carry)
+        if n_carry:
+            c = np.array(carry, dtype=object)
+            uid = np.concatenate([np.full(n_carry, uid[0]), uid])
+            eid = np.concatenate([c[:, 1].astype(np.int64), eid])
+            mid = np.concatenate([c[:, 2].astype(np.int64), mid])
+            score = np.concatenate([c[:, 3].astype(np.float64), score])
+        n = len(uid)
+        idx = np.arange(n)
+        change = np.ones(n, dtype=bool)
+        change[1:] = uid[1:] != uid[:-1]
+        start = np.maximum.accumulate(np.where(change, idx, 0))
+        lengths = np.minimum(size, idx - start + 1)
+        for lo in range(n_carry, n, OUTPUT_ROWS):
+            hi = min(n, lo + OUTPUT_ROWS)
+            ln = lengths[lo:hi]
+            offsets = np.zeros(len(ln) + 1, dtype=np.int32)
+            np.cumsum(ln, out=offsets[1:])
+            row = np.repeat(np.arange(lo, hi), ln)
+            back = np.arange(offsets[-1]) - np.repeat(offsets[:-1], ln)
+            src = row - back
+            entries = pa.StructArray.from_arrays([pa.array(mid[src], pa.int64()), pa.array(score[src], pa.float64())],
+                                                 names=["mid", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(eid[lo:hi], pa.int64()), pa.array(uid[lo:hi], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)],
+                names=["event_id", "uid", "recent"])
+
+    return run
+
+
+def latest_events_lists(events: DataFrame, size: int = 20, partitions: int | None = None) -> DataFrame:
+    """For each event, ``(mid, score)`` of its user's latest ``size`` events up to it, newest first.
+
+    Order is ``(timestamp, event_id)`` within each user.  The ordered slices
+    are checkpointed so both passes see identical partitions.
+    """
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        events.select("uid", "timestamp", "event_id", "mid", "score")
+        .repartitionByRange(n, *ORDER)
+        .sortWithinPartitions(*ORDER)
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    edges = ordered.mapInArrow(_edge_kernel(size - 1), EDGE_SCHEMA)
+    firsts = edges.where("kind = 'first'").select("part", "uid")
+    tails = edges.where("kind = 'tail'").select(F.col("part").alias("src"), "uid", "timestamp", "event_id", "mid",
+                                                "score")
+    carry = firsts.join(tails, "uid").where(F.col("src") < F.col("part"))
+    carry = rank_within(carry, ["part"], [F.col("timestamp").desc(), F.col("event_id").desc()], size - 1, "k")
+    carries: dict[int, list] = {}
+    # At most size - 1 rows per partition: the events each slice continues from.
+    for r in carry.orderBy("part", "timestamp", "event_id").collect():
+        carries.setdefault(r.part, []).append((r.timestamp, r.event_id, r.mid, r.score))
+    return ordered.mapInArrow(_scan_kernel(carries, size), RECENT_SCHEMA)

@@ -201,3 +201,17 @@ def test_clustered_neighbours_recall(spark, small_dir):
     assert joined.where(F.abs(F.col("r") - F.col("x")) > 1e-6 * F.abs(F.col("x"))).count() == 0
     assert joined.count() >= 0.9 * exact.count()
     assert got.where("r <= 0.6 OR mid = rid").count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 37])
+def test_recent_lists_do_not_depend_on_slicing(spark, odd_dir, partitions):
+    from cinerank.operators import realtime
+
+    events = realtime.rating_events(realtime.extract_rating_log(Tables(spark, odd_dir).rating_log))
+    # A made-up user owning many events, so its history spans several slices.
+    hot = spark.range(300).select((F.col("id") + 10_000_000).alias("event_id"), F.lit(-7).cast("bigint").alias("uid"),
+                                  (F.col("id") % 13).alias("mid"), (F.col("id") % 5).cast("double").alias("score"),
+                                  F.floor(F.col("id") / 3).cast("bigint").alias("timestamp"))
+    events = events.unionByName(hot)
+    norm = lambda df: sorted((r.event_id, r.uid, tuple((e.mid, e.score) for e in r.recent)) for r in df.collect())
+    assert norm(realtime.recent_ratings(events, 20, partitions)) == norm(realtime.recent_ratings_window(events, 20))
