@@ -108,19 +108,26 @@ def item_similarity(item_factors: DataFrame, threshold: float = 0.6) -> DataFram
 
 
 def grid_rmse(ratings: DataFrame, ranks: Sequence[int], regs: Sequence[float], iterations: int = 5,
-              seed: int = 42) -> list[tuple[int, float, float]]:
-    """Training RMSE of one ALS fit per grid point, rank outer and reg inner, in the order given."""
+              seed: int = 42, validation: DataFrame | None = None) -> list[tuple[int, float, float]]:
+    """RMSE of one ALS fit per grid point, rank outer and reg inner, in the order given.
+
+    The error is measured on the training rows themselves unless
+    ``validation`` rows are given; pairs the model has not seen are skipped.
+    """
     rows = training_rows(ratings)
     check_int_ids(rows)
     data = als_input(rows).persist()
+    held = als_input(training_rows(validation)).persist() if validation is not None else data
     try:
         out = []
         for rank in ranks:
             for reg in regs:
                 model = als_estimator(rank, iterations, reg, seed).fit(data)
                 err = F.col("score") - F.col("prediction")
-                rmse = model.transform(data).agg(F.sqrt(F.avg(err * err))).first()[0]
-                out.append((int(rank), float(reg), float(rmse)))
+                rmse = model.transform(held).agg(F.sqrt(F.avg(err * err))).first()[0]
+                out.append((int(rank), float(reg), float(rmse) if rmse is not None else float("nan")))
         return out
     finally:
         data.unpersist()
+        if validation is not None:
+            held.unpersist()

@@ -72,15 +72,26 @@ def event_order() -> list[Column]:
     return [F.col("timestamp").asc(), F.col("event_id").asc()]
 
 
-def recent_ratings(events: DataFrame, size: int = 20, partitions: int | None = None) -> DataFrame:
+# Largest per-user history that one window task handles before the sliced scan takes over.
+MAX_WINDOW_ROWS = 2_000_000
+
+
+def recent_ratings(events: DataFrame, size: int = 20, partitions: int | None = None,
+                   max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """For each event, the user's latest ``size`` events up to and including it, newest first.
 
-    Runs as an ordered scan over range partitions, so a user with a large
-    share of all events is split across tasks (see
-    :mod:`cinerank.operators.sequences`).
+    One count finds the busiest user.  While every history fits a task, a
+    window per user computes the lists; beyond that (or when ``partitions`` is
+    given) an ordered scan over range partitions splits a hot user's history
+    across tasks (see :mod:`cinerank.operators.sequences`).  Both give the
+    same rows.
     """
     from cinerank.operators.sequences import latest_events_lists
 
+    if partitions is None:
+        busiest = events.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+        if busiest <= max_window_rows:
+            return recent_ratings_window(events, size)
     return latest_events_lists(events, size, partitions)
 
 

@@ -150,10 +150,14 @@ TUNE_REGS = (1.0, 0.1, 0.001)
 
 
 def tune_grid(spark: SparkSession, ratings: DataFrame, ranks: Sequence[int] = TUNE_RANKS,
-              regs: Sequence[float] = TUNE_REGS, iterations: int = 5, seed: int = 42) -> DataFrame:
-    """One row per grid point with its training RMSE; ``is_best`` marks the lowest, earliest on ties."""
-    results = cf.grid_rmse(ratings, ranks, regs, iterations, seed)
-    best = min(range(len(results)), key=lambda i: (results[i][2], i))
+              regs: Sequence[float] = TUNE_REGS, iterations: int = 5, seed: int = 42,
+              validation: DataFrame | None = None) -> DataFrame:
+    """One row per grid point with its RMSE; ``is_best`` marks the lowest, earliest on ties.
+
+    The RMSE is over the training rows unless ``validation`` rows are given.
+    """
+    results = cf.grid_rmse(ratings, ranks, regs, iterations, seed, validation)
+    best = min(range(len(results)), key=lambda i: (results[i][2] if results[i][2] == results[i][2] else float("inf"), i))
     rows = [(r, g, e, i == best) for i, (r, g, e) in enumerate(results)]
     schema = T.StructType([
         T.StructField("als_rank", T.IntegerType()), T.StructField("reg", T.DoubleType()),

@@ -17,6 +17,17 @@ def to_documents(df: DataFrame, kind: str) -> DataFrame:
     return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*df.columns)).alias("json"))
 
 
+def documents_to_rows(docs: DataFrame, schema: T.StructType, column: str = "json") -> DataFrame:
+    """Typed rows from JSON documents with the members named in ``schema``.
+
+    Members may come in any order; unknown members are ignored and missing
+    ones become null.  Numbers written as the strings "NaN" or "Infinity" read
+    back as those doubles.
+    """
+    parsed = docs.select(F.from_json(F.col(column), schema, {"allowNonNumericNumbers": "true"}).alias("d"))
+    return parsed.select([F.col(f"d.{f.name}").alias(f.name) for f in schema.fields])
+
+
 def user_documents_to_rows(docs: DataFrame, column: str = "json") -> DataFrame:
     """Typed user rows from user documents; unknown members are ignored, missing genres become empty."""
     schema = T.StructType([f for f in schemas.USERS.fields])

@@ -215,3 +215,14 @@ def test_recent_lists_do_not_depend_on_slicing(spark, odd_dir, partitions):
     events = events.unionByName(hot)
     norm = lambda df: sorted((r.event_id, r.uid, tuple((e.mid, e.score) for e in r.recent)) for r in df.collect())
     assert norm(realtime.recent_ratings(events, 20, partitions)) == norm(realtime.recent_ratings_window(events, 20))
+
+
+def test_documents_round_trip_for_every_kind(spark, odd_dir):
+    from cinerank import schemas
+    from cinerank.sources.json_docs import documents_to_rows, to_documents
+
+    t = Tables(spark, odd_dir)
+    for name in ("movies", "ratings", "tags"):
+        table = getattr(t, name)
+        back = documents_to_rows(to_documents(table, name), schemas.TABLES[name])
+        assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0, name
