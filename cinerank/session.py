@@ -51,6 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue from it.
+
+    Used for intermediates that several branches of one plan read (postings,
+    similarity pairs, parsed events): they are computed once, and a lost
+    executor re-reads them instead of recomputing their lineage.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_location(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cinerank/{job}/run-{uuid.uuid4().hex}"
