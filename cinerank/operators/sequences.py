@@ -134,3 +134,115 @@ def latest_events_lists(events: DataFrame, size: int = 20, partitions: int | Non
     for r in carry.orderBy("part", "timestamp", "event_id").collect():
         carries.setdefault(r.part, []).append((r.timestamp, r.event_id, r.mid, r.score))
     return ordered.mapInArrow(_scan_kernel(carries, size), RECENT_SCHEMA)
+
+
+ARRIVAL_ORDER = ["uid", "arrived_at", "event_id"]
+STATE_SCHEMA = ("event_id bigint, uid bigint, latest_event_id bigint, latest_mid bigint, "
+                "recent array<struct<mid:bigint,score:double>>")
+SUMMARY_SCHEMA = "kind string, part int, uid bigint, timestamp bigint, event_id bigint, mid bigint, score double"
+
+
+def _top_by_event_order(rows, size):
+    """The ``size`` latest of ``(timestamp, event_id, mid, score)`` rows by event order, newest first."""
+    return sorted(rows, key=lambda r: (r[0], r[1]), reverse=True)[:size]
+
+
+def _summary_kernel(size: int):
+    """Per partition: its first user, and the top ``size`` events (by event order) of its last user."""
+
+    def run(batches):
+        part, first_uid, last_uid, top = None, None, None, []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if part is None:
+                part = batch.column("part")[0].as_py()
+                first_uid = batch.column("uid")[0].as_py()
+            cols = [batch.column(c).to_pylist() for c in ("uid", "timestamp", "event_id", "mid", "score")]
+            for uid, ts, eid, mid, score in zip(*cols):
+                if uid != last_uid:
+                    last_uid, top = uid, []
+                top = _top_by_event_order(top + [(ts, eid, mid, score)], size)
+        if part is None:
+            return
+        rows = [("first", part, first_uid, None, None, None, None)]
+        rows += [("tail", part, last_uid, ts, eid, mid, score) for ts, eid, mid, score in top]
+        names = ["kind", "part", "uid", "timestamp", "event_id", "mid", "score"]
+        types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
+
+    return run
+
+
+def _fold_kernel(carries: dict, size: int):
+    """Per partition, in arrival order: the user's top ``size`` events by event order after each arrival."""
+
+    def run(batches):
+        out = {"event_id": [], "uid": [], "latest_event_id": [], "latest_mid": [], "recent": []}
+        last_uid, top, part = None, [], None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if part is None:
+                part = batch.column("part")[0].as_py()
+                first = batch.column("uid")[0].as_py()
+                carry = carries.get(part)
+                if carry:
+                    last_uid, top = first, list(carry)
+            cols = [batch.column(c).to_pylist() for c in ("uid", "timestamp", "event_id", "mid", "score")]
+            for uid, ts, eid, mid, score in zip(*cols):
+                if uid != last_uid:
+                    last_uid, top = uid, []
+                top = _top_by_event_order(top + [(ts, eid, mid, score)], size)
+                out["event_id"].append(eid)
+                out["uid"].append(uid)
+                out["latest_event_id"].append(top[0][1])
+                out["latest_mid"].append(top[0][2])
+                out["recent"].append([{"mid": m, "score": s} for _, _, m, s in top])
+            if len(out["event_id"]) >= OUTPUT_ROWS:
+                yield pa.RecordBatch.from_pydict(out, schema=_STATE_ARROW)
+                out = {k: [] for k in out}
+        if out["event_id"]:
+            yield pa.RecordBatch.from_pydict(out, schema=_STATE_ARROW)
+
+    return run
+
+
+_STATE_ARROW = pa.schema([
+    ("event_id", pa.int64()), ("uid", pa.int64()), ("latest_event_id", pa.int64()), ("latest_mid", pa.int64()),
+    ("recent", pa.list_(pa.struct([("mid", pa.int64()), ("score", pa.float64())]))),
+])
+
+
+def states_after_arrivals(events: DataFrame, size: int = 20, partitions: int | None = None) -> DataFrame:
+    """Per-user state after each arrival: the latest event and the ``size`` latest ratings so far.
+
+    ``events`` carry ``arrived_at`` (any orderable arrival key).  Arrivals are
+    folded per user in ``(arrived_at, event_id)`` order; "latest" means
+    latest by ``(timestamp, event_id)`` among the events arrived so far, so an
+    event that arrives late slots into its place in event order.  A top-k is
+    mergeable, so range slices of one user's arrivals start from the merged
+    top-k of the slices before them.
+    """
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed slices keep their partitions and row order, so both passes agree.
+    ordered = (
+        events.select("uid", "arrived_at", "event_id", "timestamp", "mid", "score")
+        .repartitionByRange(n, *ARRIVAL_ORDER)
+        .sortWithinPartitions(*ARRIVAL_ORDER)
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    summaries = ordered.mapInArrow(_summary_kernel(size), SUMMARY_SCHEMA)
+    firsts = summaries.where("kind = 'first'").select("part", "uid")
+    tails = summaries.where("kind = 'tail'").select(F.col("part").alias("src"), "uid", "timestamp", "event_id",
+                                                    "mid", "score")
+    carry = firsts.join(tails, "uid").where(F.col("src") < F.col("part"))
+    carry = rank_within(carry, ["part"], [F.col("timestamp").desc(), F.col("event_id").desc()], size, "k")
+    carries: dict[int, list] = {}
+    # At most `size` rows per slice: the merged state each slice starts from.
+    for r in carry.orderBy("part", F.col("timestamp").desc(), F.col("event_id").desc()).collect():
+        carries.setdefault(r.part, []).append((r.timestamp, r.event_id, r.mid, r.score))
+    return ordered.mapInArrow(_fold_kernel(carries, size), STATE_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, collaborative as cf, feeds, lists, search, stats
@@ -259,3 +259,67 @@ SERVE_MOVIE_INFO_SQL = f"""
 SELECT r.request_id, d.mid, d.name, d.genres, d.issue, d.score FROM api_requests r JOIN ({_P['details']}) d ON d.mid = r.mid
 WHERE r.route = 'movies/info/{{mid}}'
 """
+
+
+def stream_feed_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged real-time-feed request with the list the live system held when it arrived.
+
+    A request received at time T sees the rating lines logged at or before T.
+    The user's list is the one computed after the last of those lines: its
+    latest event (by event time, then id), the 20 latest ratings and the seen
+    movies among the events arrived so far, plus the stored ratings.  Users
+    without a non-empty list get their genre fallback, as in the live feed.
+    """
+    from cinerank.operators import realtime as rt
+    from cinerank.operators.sequences import states_after_arrivals
+    from cinerank.plans.realtime import events_of, similarities
+
+    t = Tables(spark, tables_dir)
+    log = t.rating_log.select(F.col("offset").alias("event_id"), "logged_at")
+    events = events_of(t).join(log, "event_id").withColumn("arrived_at", F.col("logged_at"))
+    sims = similarities(t)
+    states = states_after_arrivals(events, 20)
+    # Seen movies after an arrival: stored ratings plus every event arrived by then.
+    latest = states.select(F.col("event_id").alias("state_id"), "uid", F.col("latest_event_id"),
+                           F.col("latest_mid").alias("mid"))
+    arrived = events.select("event_id", "arrived_at")
+    latest = latest.join(arrived.select(F.col("event_id").alias("state_id"), F.col("arrived_at").alias("state_at")),
+                         "state_id")
+    ranked = rank_within(sims.select("mid", "rid", "r"), ["mid"], [F.col("r").desc(), F.col("rid").asc()])
+    neighbours = latest.join(ranked, "mid")
+    stored = t.ratings.select("uid", F.col("mid").alias("rid")).distinct()
+    unseen = neighbours.join(stored, ["uid", "rid"], "left_anti")
+    earlier = events.select(F.col("uid").alias("s_uid"), F.col("mid").alias("s_mid"),
+                            F.col("arrived_at").alias("s_at"), F.col("event_id").alias("s_id"))
+    cond = ((unseen.uid == earlier.s_uid) & (unseen.rid == earlier.s_mid)
+            & rt.at_or_before(unseen.state_at, unseen.state_id, earlier.s_at, earlier.s_id))
+    unseen = unseen.join(earlier, cond, "left_anti")
+    candidates = rank_within(unseen.withColumnRenamed("state_id", "event_id"), ["event_id"],
+                             [F.col("r").desc(), F.col("rid").asc()], 20)
+    scores = rt.realtime_scores(candidates.select("event_id", "uid", "rank", "rid", "r"),
+                                states.select("event_id", "recent"), sims)
+    # Each request takes the state of the user's last line logged at or before it
+    # arrived: requests and arrivals merged in time order, arrivals first on ties.
+    asks = users_ops.resolve_users(
+        t.api_requests.where((F.col("route") == "movies/stream") & (F.col("num") > 0)), t.users
+    ).where(F.col("uid").isNotNull()).select("request_id", "uid", "user_genres", "num", "received_at")
+    marks = events.select("uid", F.col("arrived_at").alias("at"), F.lit(0).alias("kind"),
+                          F.col("event_id").alias("state_id"), F.lit(None).cast("bigint").alias("request_id")
+                          ).unionByName(
+        asks.select("uid", F.col("received_at").alias("at"), F.lit(1).alias("kind"),
+                    F.lit(None).cast("bigint").alias("state_id"), "request_id"))
+    timeline = Window.partitionBy("uid").orderBy("at", "kind", "state_id", "request_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    as_of = marks.withColumn("state_id", F.last("state_id", ignorenulls=True).over(timeline)).where(
+        F.col("kind") == 1).select("request_id", "state_id")
+    entries = asks.join(as_of, "request_id").join(
+        scores.select(F.col("event_id").alias("state_id"), "rank", "rid"), "state_id").where(
+        F.col("rank") <= F.col("num")).select("request_id", "rank", "rid", F.lit("stream").alias("source"))
+    cold = asks.join(entries.select("request_id").distinct(), "request_id", "left_anti").select(
+        "request_id", "num", feeds.pick_genre(F.col("user_genres"), F.col("uid")).alias("genre")).where(
+        F.col("genre").isNotNull())
+    fallback = cold.join(F.broadcast(_genre_top(t)), "genre").where(F.col("rank") <= F.col("num")).select(
+        "request_id", "rank", "rid", F.lit("genre").alias("source"))
+    details = _details(t).select(F.col("mid").alias("rid"), "name", "score")
+    return entries.unionByName(fallback).join(details, "rid").select(
+        "request_id", "rank", "source", F.col("rid").alias("mid"), "name", "score")

@@ -226,3 +226,76 @@ def test_documents_round_trip_for_every_kind(spark, odd_dir):
         table = getattr(t, name)
         back = documents_to_rows(to_documents(table, name), schemas.TABLES[name])
         assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0, name
+
+
+def test_stream_feed_as_of_request_matches_brute_force(spark, odd_dir):
+    from cinerank.operators import realtime
+    from cinerank.plans import feeds, statistics
+
+    t = Tables(spark, odd_dir)
+    got = sorted(tuple(r) for r in feeds.stream_feed_as_of_request(spark, odd_dir).select(
+        "request_id", "rank", "source", "mid").collect())
+    events = realtime.rating_events(realtime.extract_rating_log(t.rating_log)).join(
+        t.rating_log.select(F.col("offset").alias("event_id"), "logged_at"), "event_id").toPandas()
+    sims = {}
+    for r in cf_plans.item_similarity(spark, odd_dir).collect():
+        sims.setdefault(r.mid, []).append((r.rid, r.r))
+    sim_of = {(m, rid): r for m, pairs in sims.items() for rid, r in pairs}
+    stored = {}
+    for r in t.ratings.select("uid", "mid").distinct().collect():
+        stored.setdefault(r.uid, set()).add(r.mid)
+    users = {r.username: (r.uid, list(r.genres)) for r in t.users.collect()}
+    boards = {}
+    for r in statistics.genre_top_movies(spark, odd_dir).collect():
+        boards.setdefault(r.genre, []).append((r.rank, r.rid))
+    movies = {r.mid for r in t.movies.select("mid").collect()}
+    want = []
+    asks = t.api_requests.where("route = 'movies/stream' AND num > 0").collect()
+    for req in asks:
+        if req.username not in users:
+            continue
+        uid, genres = users[req.username]
+        arrived = events[(events.uid == uid) & (events.logged_at <= req.received_at)]
+        listed = []
+        if len(arrived):
+            order = arrived.sort_values(["timestamp", "event_id"])
+            latest = order.iloc[-1]
+            recent = list(zip(order["mid"], order["score"]))[::-1][:20]
+            seen = stored.get(uid, set()) | set(order["mid"])
+            ranked = sorted(sims.get(latest["mid"], []), key=lambda x: (-x[1], x[0]))
+            candidates = [rid for rid, _ in ranked if rid not in seen][:20]
+            scored = []
+            for rid in candidates:
+                hits = [(sim_of[(rid, m)], s) for m, s in recent if sim_of.get((rid, m), 0) > 0.6]
+                if hits:
+                    high = sum(1 for _, s in hits if s > 3)
+                    low = len(hits) - high
+                    r = sum(x * s for x, s in hits) / len(hits) + math.log2(max(high, 1)) - math.log2(max(low, 1))
+                    scored.append((rid, r))
+            scored.sort(key=lambda x: (-round(x[1], 9), x[0]))
+            listed = [(i + 1, rid, "stream") for i, (rid, _) in enumerate(scored) if i + 1 <= req.num]
+        if not listed and genres:
+            genre = genres[uid % len(genres)]
+            listed = [(rank, rid, "genre") for rank, rid in boards.get(genre, []) if rank <= req.num]
+        want += [(req.request_id, rank, source, rid) for rank, rid, source in listed if rid in movies]
+    assert got == sorted(want)
+
+
+def test_arrival_states_do_not_depend_on_slicing(spark, odd_dir):
+    from cinerank.operators import realtime
+    from cinerank.operators.sequences import states_after_arrivals
+
+    t = Tables(spark, odd_dir)
+    events = realtime.rating_events(realtime.extract_rating_log(t.rating_log)).join(
+        t.rating_log.select(F.col("offset").alias("event_id"), F.col("logged_at").alias("arrived_at")), "event_id")
+    # A made-up busy user whose events arrive in a different order than their event times.
+    hot = spark.range(400).select(
+        (F.col("id") + 20_000_000).alias("event_id"), F.lit(-9).cast("bigint").alias("uid"),
+        (F.col("id") % 17).alias("mid"), (F.col("id") % 5).cast("double").alias("score"),
+        ((F.col("id") * 7919) % 400).alias("timestamp"), F.timestamp_seconds(F.col("id")).alias("arrived_at"))
+    events = events.select(*hot.columns).unionByName(hot)
+    norm = lambda df: sorted((r.event_id, r.latest_event_id, tuple((e.mid, e.score) for e in r.recent))
+                             for r in df.collect())
+    one = norm(states_after_arrivals(events, 20, 1))
+    assert norm(states_after_arrivals(events, 20, 9)) == one
+    assert norm(states_after_arrivals(events, 20, 41)) == one
