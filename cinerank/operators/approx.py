@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import epoch_year_month
-from cinerank.operators.blocked import DEFAULT_BLOCK_ROWS, _matrix
+from cinerank.operators.blocked import DEFAULT_BLOCK_ROWS, block_matrix
 from cinerank.operators.collaborative import usable_items
 from cinerank.operators.ranking import rank_within
 
@@ -74,7 +74,7 @@ def _neighbor_kernel(k: int, threshold: float):
                 d_ids = batch.column("d_ids")[i].values.to_numpy(zero_copy_only=False)
                 if len(q_ids) == 0 or len(d_ids) == 0:
                     continue
-                s = _matrix(batch.column("q_vecs")[i]) @ _matrix(batch.column("d_vecs")[i]).T
+                s = block_matrix(batch.column("q_vecs")[i]) @ block_matrix(batch.column("d_vecs")[i]).T
                 valid = (s > threshold) & (q_ids[:, None] != d_ids[None, :])
                 s = np.where(valid, s, -np.inf)
                 m = s.shape[1]

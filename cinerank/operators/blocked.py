@@ -41,7 +41,7 @@ def blocks_needed(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
     return max(1, math.ceil(n_rows / block_rows))
 
 
-def _matrix(list_of_lists) -> np.ndarray:
+def block_matrix(list_of_lists) -> np.ndarray:
     inner = list_of_lists.values
     n = len(inner)
     if n == 0:
@@ -67,7 +67,7 @@ def _top_k_kernel(k: int, threshold: float):
                 right_ids = r_ids_col[i].values.to_numpy(zero_copy_only=False)
                 if len(left_ids) == 0 or len(right_ids) == 0:
                     continue
-                scores = _matrix(l_vecs_col[i]) @ _matrix(r_vecs_col[i]).T
+                scores = block_matrix(l_vecs_col[i]) @ block_matrix(r_vecs_col[i]).T
                 valid = scores > threshold
                 scores = np.where(valid, scores, -np.inf)
                 m = scores.shape[1]
@@ -93,7 +93,7 @@ def _threshold_kernel(threshold: float):
                 right_ids = r_ids_col[i].values.to_numpy(zero_copy_only=False)
                 if len(left_ids) == 0 or len(right_ids) == 0:
                     continue
-                scores = _matrix(l_vecs_col[i]) @ _matrix(r_vecs_col[i]).T
+                scores = block_matrix(l_vecs_col[i]) @ block_matrix(r_vecs_col[i]).T
                 keep = scores > threshold
                 if same_col[i].as_py():
                     # One triangle of the block with itself: each unordered pair once, no self pairs.

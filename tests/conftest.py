@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     from cinerank.session import build_session
 
     session = build_session(
-        "local[4]",
+        "local[*]",
         "cinerank-tests",
         {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8", "spark.driver.memory": "6g"},
     )
