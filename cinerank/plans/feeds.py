@@ -10,6 +10,7 @@ from cinerank.operators import users as users_ops
 from cinerank.operators.ranking import rank_within, top_n
 from cinerank.plans.realtime import stream_lists
 from cinerank.plans.search import postings_of
+from cinerank.session import materialize
 from cinerank.sources.tables import Tables
 
 
@@ -22,17 +23,18 @@ def _genre_top(t: Tables) -> DataFrame:
 
 
 def _user_recs(t: Tables) -> DataFrame:
-    return cf.user_recommendations(t.ratings, t.user_factors, t.item_factors, t.movies, k=20)
+    """Model lists of every rater, stored once: feeds read them in several branches."""
+    return materialize(cf.user_recommendations(t.ratings, t.user_factors, t.item_factors, t.movies, k=20))
 
 
 def _ranked_similarity(t: Tables) -> DataFrame:
     sims = cf.item_similarity(t.item_factors, 0.6)
-    return rank_within(sims, ["mid"], [F.col("r").desc(), F.col("rid").asc()])
+    return materialize(rank_within(sims, ["mid"], [F.col("r").desc(), F.col("rid").asc()]))
 
 
 def hybrid_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    content = search.more_like_this(postings_of(t), n=20)
+    content = materialize(search.more_like_this(postings_of(t), n=20))
     return feeds.hybrid_similar(_ranked_similarity(t), content, n=20, cf_share=0.5).select(
         "mid", "rank", "rid", "r", "source")
 
@@ -43,7 +45,7 @@ def offline_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_entries(t: Tables) -> DataFrame:
-    return lists.unnest_ranked(stream_lists(t), "uid")
+    return materialize(lists.unnest_ranked(stream_lists(t), "uid"))
 
 
 def realtime_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def serve_similar_movies(spark: SparkSession, tables_dir: str, cf_share: float =
         "request_id", "mid", "num")
     seeds = asks.select("mid").distinct()
     cf_list = _ranked_similarity(t).join(seeds, "mid", "left_semi").select("mid", "rank", "rid", "r")
-    content = search.more_like_this(postings_of(t), n=None, seeds=seeds)
+    content = materialize(search.more_like_this(postings_of(t), n=None, seeds=seeds))
     totals = (
         cf_list.groupBy("mid").agg(F.count(F.lit(1)).alias("n_cf"))
         .join(content.groupBy("mid").agg(F.count(F.lit(1)).alias("n_ct")), "mid", "full")
