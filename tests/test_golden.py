@@ -9,6 +9,7 @@ from cinerank.functions.columns import java_string_hash
 from cinerank.operators import catalog, collaborative as cf, feeds, realtime, search, stats, users
 from cinerank.sources import textfiles
 
+# Made-up catalog, rating and tag lines for hand-worked examples.
 MOVIE_LINES = [
     "1^Toy Harbor^A toy pilot sails home^81 minutes^March 20, 2001^1995^English^Adventure|Animation|Comedy^A Lee^C Fox",
     "2^ Night Heist ^A thief plans one last heist^110 minutes^September 1, 1999^1998^English^Crime|Thriller^B Ray^D Kim",
@@ -195,6 +196,7 @@ def test_hybrid_blend(spark):
 
 def test_cold_start_fallback(spark, tables):
     movies, ratings, _ = tables
+    # Made-up users: one with a model list, one cold with a genre, one cold without genres.
     people = spark.createDataFrame([(1, "warm", False, ["Comedy"]), (2, "cold", False, ["Comedy"]),
                                     (3, "empty", True, [])],
                                    "uid bigint, username string, is_first boolean, genres array<string>")
