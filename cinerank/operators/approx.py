@@ -89,7 +89,7 @@ def _neighbor_kernel(k: int, threshold: float):
 
 
 def approx_item_neighbors(item_factors: DataFrame, k: int = 20, threshold: float = 0.6, probes: int = 4,
-                          clusters: int | None = None, seed: int = 42,
+                          clusters: int | None = None, seed: int = 42, kmeans_iterations: int = 10,
                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-``k`` cosine neighbours per item without scoring all pairs.
 
@@ -107,7 +107,7 @@ def approx_item_neighbors(item_factors: DataFrame, k: int = 20, threshold: float
     if n == 0:
         return units.sparkSession.createDataFrame([], "mid bigint, rank int, rid bigint, r double")
     c = clusters or max(1, int(round(np.sqrt(n))))
-    model = KMeans(k=c, seed=seed, maxIter=20, featuresCol="vec").fit(units.select(array_to_vector("v").alias("vec")))
+    model = KMeans(k=c, seed=seed, maxIter=kmeans_iterations, featuresCol="vec").fit(units.select(array_to_vector("v").alias("vec")))
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
     placed = units.mapInArrow(_probe_kernel(centers, min(probes, len(centers))),
