@@ -26,12 +26,28 @@ def check_int_ids(rows: DataFrame) -> None:
         raise ValueError(f"user or movie ids outside the 32-bit range: {tuple(bounds)}")
 
 
-def als_estimator(rank: int = 50, iterations: int = 5, reg: float = 0.01, seed: int = 42):
+# Upper bound on ALS blocks per side; more blocks than this only adds overhead.
+MAX_ALS_BLOCKS = 1024
+
+
+def als_estimator(rank: int = 50, iterations: int = 5, reg: float = 0.01, seed: int = 42,
+                  blocks: int | None = None):
+    """Explicit-feedback ALS whose user and item blocks follow the cluster's parallelism.
+
+    Spark's default of 10 blocks per side would cap every solver stage at 10
+    tasks on any cluster size.
+    """
     from pyspark.ml.recommendation import ALS
+    from pyspark.sql import SparkSession
 
+    if blocks is None:
+        active = SparkSession.getActiveSession()
+        parallelism = active.sparkContext.defaultParallelism if active is not None else 10
+        blocks = max(1, min(parallelism, MAX_ALS_BLOCKS))
     return ALS(
         rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
         userCol="user", itemCol="item", ratingCol="score", coldStartStrategy="drop",
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
