@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cinerank.llm.text_blocks import blocks, gather_runs, split_pieces, starts_of
@@ -30,47 +31,50 @@ def read_tokenizer(path: str) -> tuple[str, str]:
     return text, hashlib.sha256(text.encode()).hexdigest()
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, as ``encode(text, add_special_tokens=False)`` does."""
+class PieceTable:
+    """Ids of the pieces met so far, in flat arrays that a block's pieces are looked up in."""
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[Sequence[int]]]):
+        self.encode_new = encode_new
         self._forget()
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids, self.lengths = array("I"), array("i")
 
-    def _known(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all known pieces in a row, and where those of ``pieces`` start and how many they are."""
+    def look_up(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and the number of ids of each piece."""
         if len(self.rows) > MOST_PIECES:
             self._forget()
-        new = [piece for piece in pieces if piece not in self.rows]
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [piece for piece in distinct if piece not in self.rows]
+        for piece, ids in zip(new, self.encode_new(new), strict=True):
             self.rows[piece] = len(self.rows)
-            ids = encoding.ids
             self.ids.extend(ids)
             self.lengths.append(len(ids))
         lengths = np.array(self.lengths, np.int64)
-        rows = np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
-        return np.array(self.ids, np.uint32), starts_of(lengths)[rows], lengths[rows]
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        return gather_runs(np.array(self.ids, np.uint32), starts_of(lengths)[rows], lengths[rows]), lengths[rows]
+
+
+class PieceEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, as ``encode(text, add_special_tokens=False)`` does."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.table = PieceTable(lambda new: (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(index of the first text, ids of a block of texts in a row, number of ids of each text)."""
         for first, block in blocks(texts):
             whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(block) if any(s in t for s in self.special)}
             pieces, _, begins = split_pieces(["" if i in whole else t for i, t in enumerate(block)], spaces_join=True)
-            if len(pieces):
-                coded = pieces.dictionary_encode()
-                ids, start, length = self._known(coded.dictionary.to_pylist())
-                at = coded.indices.to_numpy()
-                counts = np.diff(starts_of(length[at])[begins])
-                out = gather_runs(ids, start[at], length[at])
-            else:
-                counts, out = np.zeros(len(block), np.int64), np.zeros(0, np.uint32)
+            out, lengths = self.table.look_up(pieces)
+            counts = np.diff(starts_of(lengths)[begins])
             if whole:
                 parts = np.split(out, np.cumsum(counts)[:-1])
                 for i, own in whole.items():

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 # Code points with the Unicode property White_Space.
