@@ -12,19 +12,25 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cinerank.llm.text_blocks import mix, starts_of
+from cinerank.llm.text_blocks import starts_of
 
 BITS_PER_ENTRY, PROBES = 10, 6
-# Counts at which a new level begins: each of the small ones, then steps of a fourth of a doubling.
-LEVELS = np.unique(np.floor(2 ** (np.arange(0, 200) / 4)).astype(np.int64))
+# Counts at which a new level begins: each of the small ones, then steps of half a doubling.
+LEVELS = np.unique(np.floor(2 ** (np.arange(0, 100) / 2)).astype(np.int64))
 # What a level stands for: the middle of its counts, on a logarithmic scale.
 MEANING = np.concatenate([[0.0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0))])
 
 
-def _probes(keys: np.ndarray, level: np.ndarray | int, bits: np.ndarray | int, probe: int) -> np.ndarray:
-    first = mix(keys.astype(np.uint64) * np.uint64(1024) + np.asarray(level).astype(np.uint64))
-    step = (first >> np.uint64(32)) | np.uint64(1)
-    return ((first + np.uint64(probe) * step) % np.asarray(bits).astype(np.uint64)).astype(np.int64)
+def _walk(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a key's probes for a level begin, and the step between them, as 32-bit fractions of the segment."""
+    mixed = keys * np.uint64(0x9E3779B97F4A7C15) + np.asarray(level).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return mixed >> np.uint64(32), mixed & np.uint64(0xFFFFFFFF) | np.uint64(1)
+
+
+def _place(first: np.ndarray, step: np.ndarray, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    return (((first + np.uint64(probe) * step) & np.uint64(0xFFFFFFFF)) * bits >> np.uint64(32)).view(np.int64)
 
 
 def segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -33,10 +39,10 @@ def segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
     entries = int(levels.sum())
     bits = max(64, -(-entries * BITS_PER_ENTRY // 8) * 8)
     level = np.arange(entries) - np.repeat(starts_of(levels)[:-1], levels) + 1
-    every = np.repeat(keys, levels)
+    first, step = _walk(np.repeat(keys, levels).astype(np.uint64), level)
     out = np.zeros(bits, bool)
     for probe in range(PROBES):
-        out[_probes(every, level, bits, probe)] = True
+        out[_place(first, step, probe, np.uint64(bits))] = True
     return np.packbits(out, bitorder="little").tobytes()
 
 
@@ -55,14 +61,18 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The approximate count of each hashed n-gram, 0 where it is unknown."""
-        part, keys = lead(hashes, self.lead_bits), hashes.astype(np.uint32)
-        begin, bits = self.begins[part] * 8, (self.begins[part + 1] - self.begins[part]) * 8
+        part, keys = lead(hashes, self.lead_bits), hashes & np.uint64(0xFFFFFFFF)
+        begin, bits = self.begins[part] * 8, (np.diff(self.begins)[part] * 8).astype(np.uint64)
         found = np.zeros(len(hashes), np.int64)
         left = np.flatnonzero(bits)
+        keys, begin, bits = keys[left], begin[left], bits[left]
         for level in range(1, len(LEVELS)):
+            first, step = _walk(keys, level)
+            alive = np.arange(len(left))
             for probe in range(PROBES):
-                at = begin[left] + _probes(keys[left], level, bits[left], probe)
-                left = left[(self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+                at = begin[alive] + _place(first[alive], step[alive], probe, bits[alive])
+                alive = alive[(self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            left, keys, begin, bits = left[alive], keys[alive], begin[alive], bits[alive]
             if not len(left):
                 break
             found[left] = level

@@ -115,7 +115,8 @@ def find_benchmark_passages(
         starts = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda s: F.struct(c["n"].alias("n"), s.alias("start")))
 
-    near_hits = texts.join(candidates, ["id", "digest"]).select("id", "digest", "near", words_of(F.col("text")).alias("words"))
+    # The candidates grow with the documents, so they are never a side to broadcast.
+    near_hits = texts.join(candidates.hint("merge"), ["id", "digest"]).select("id", "digest", "near", words_of(F.col("text")).alias("words"))
     places = near_hits.withColumn("places", F.array_distinct(F.flatten(F.transform("near", windows_near))))
     read = F.transform("places", lambda p: F.struct(p["n"].alias("n"), p["start"].alias("start"), F.array_join(F.slice("words", p["start"] + 1, p["n"]), " ").alias("passage")))
     passages = windows.select("passage").distinct()

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from cinerank.llm.text_blocks import blocks, gather_runs, split_pieces, starts_of
 
 # A worker forgets its pieces at this number, so its memory stays bounded.
-MOST_PIECES = 1_200_000
+MOST_PIECES = 600_000
 
 
 def read_tokenizer(path: str) -> tuple[str, str]:
@@ -40,7 +40,19 @@ class PieceTable:
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.ids, self.lengths = array("I"), array("i")
+        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+
+    def _append(self, pieces: list[str]) -> None:
+        encoded = list(self.encode_new(pieces))
+        size, at = len(self.rows), self.ends[len(self.rows)]
+        ends = at + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        if ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), ends[-1]), np.uint32)])
+        if size + len(encoded) >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(encoded)), np.int64)])
+        self.ids[at : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1] - at))
+        self.ends[size + 1 : size + 1 + len(encoded)] = ends
+        self.rows.update(zip(pieces, range(size, size + len(encoded)), strict=True))
 
     def look_up(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and the number of ids of each piece."""
@@ -48,14 +60,12 @@ class PieceTable:
             self._forget()
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [piece for piece in distinct if piece not in self.rows]
-        for piece, ids in zip(new, self.encode_new(new), strict=True):
-            self.rows[piece] = len(self.rows)
-            self.ids.extend(ids)
-            self.lengths.append(len(ids))
-        lengths = np.array(self.lengths, np.int64)
-        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        return gather_runs(np.array(self.ids, np.uint32), starts_of(lengths)[rows], lengths[rows]), lengths[rows]
+        if new := [piece for piece in distinct if piece not in self.rows]:
+            self._append(new)
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
+        at = coded.indices.to_numpy()
+        starts, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        return gather_runs(self.ids, starts[at], lengths[at]), lengths[at]
 
 
 class PieceEncoder:

@@ -28,7 +28,7 @@ from cinerank.llm.range_coder import RangeCoder, scaled_frequencies
 from cinerank.llm.text_blocks import starts_of
 from cinerank.session import fresh_location
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 STAGED = pa.schema([("part", pa.int32()), ("offset", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
 STAGED_SQL = "part int, offset bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
 BLOCK_SQL = "part int, start bigint, doc_ids array<bigint>, doc_tokens array<bigint>, states binary, words binary, checksum bigint"
