@@ -158,7 +158,7 @@ class PageModel:
         parent = np.fromiter((p for t in trees for p in t.parents), np.int64, len(offset))
         parent = np.where(parent < 0, -1, parent + offset)
         known = self.weights.get
-        belief = np.array([[sum(known(e, (0.0, 0.0))[x] for e in own) for x in (0, 1)] for t in trees for own in t.evidence]).reshape(-1, 2)
+        belief = np.array([[sum(known(e, (0.0, 0.0))[x] for e in own) for x in (0, 1)] for t in trees for own in t.evidence], float).reshape(-1, 2)
         belief[parent < 0] += np.log([1 - 1e-6, 1e-6])  # a page as a whole is more than its main text
         depth = np.zeros(len(parent), np.int64)
         for tree, start in zip(trees, np.cumsum(sizes) - sizes, strict=True):
