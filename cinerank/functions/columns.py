@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"  # \z: nothing may follow, not even a line end
 # Decimal floating-point text as Java's parser reads it, plus NaN.
-DECIMAL_OR_NAN = r"^[+-]?(NaN|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
-FINITE_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_OR_NAN = r"^[+-]?(NaN|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+FINITE_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -22,7 +22,7 @@ def col_(c: str | Column) -> Column:
 
 def jtrim(c: str | Column) -> Column:
     """Strip leading and trailing characters up to U+0020 (spaces, tabs, CR, LF, controls)."""
-    return F.regexp_replace(col_(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(col_(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def strict_long(c: str | Column) -> Column:
@@ -82,9 +82,16 @@ def java_string_hash(c: str | Column) -> Column:
 
 
 def epoch_year_month(seconds: str | Column) -> Column:
-    """``year * 100 + month`` of epoch seconds read in UTC, independent of the session zone."""
-    day = F.date_from_unix_date(F.floor(col_(seconds) / F.lit(86400)).cast("int"))
-    return (F.year(day) * 100 + F.month(day)).cast("int")
+    """``year * 100 + month`` of epoch seconds read in UTC, independent of the session zone.
+
+    The calendar repeats every 400 years, so any 64-bit time has a month; it is
+    null where it does not fit the column.
+    """
+    time, cycle = col_(seconds).cast("bigint"), 146_097 * 86_400
+    within = F.pmod(time, F.lit(cycle))
+    cycles = F.floor(time / F.lit(cycle))
+    day = F.date_from_unix_date(F.floor(within / F.lit(86_400)).cast("int"))
+    return ((F.year(day) + 400 * cycles) * 100 + F.month(day)).try_cast("int")
 
 
 def zone_year_month(seconds: str | Column, tz: str) -> Column:

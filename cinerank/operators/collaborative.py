@@ -26,24 +26,24 @@ def check_int_ids(rows: DataFrame) -> None:
         raise ValueError(f"user or movie ids outside the 32-bit range: {tuple(bounds)}")
 
 
-# Upper bound on ALS blocks per side; more blocks than this only adds overhead.
-MAX_ALS_BLOCKS = 1024
+ROWS_PER_ALS_BLOCK = 2_000_000
+LEAST_ALS_BLOCKS = 8
 
 
-def als_estimator(rank: int = 50, iterations: int = 5, reg: float = 0.01, seed: int = 42,
-                  blocks: int | None = None):
-    """Explicit-feedback ALS whose user and item blocks follow the cluster's parallelism.
+def als_blocks(rows: DataFrame) -> int:
+    """Blocks per side for a fit on ``rows``.
 
-    Spark's default of 10 blocks per side would cap every solver stage at 10
-    tasks on any cluster size.
+    They follow the number of rows alone: the blocks order the sums of a fit,
+    so equal input gives equal factors on any cluster.
     """
+    return max(LEAST_ALS_BLOCKS, -(-rows.count() // ROWS_PER_ALS_BLOCK))
+
+
+def als_estimator(rank: int = 50, iterations: int = 5, reg: float = 0.01, seed: int = 42,
+                  blocks: int = LEAST_ALS_BLOCKS):
+    """Explicit-feedback ALS with ``blocks`` user blocks and item blocks (see ``als_blocks``)."""
     from pyspark.ml.recommendation import ALS
-    from pyspark.sql import SparkSession
 
-    if blocks is None:
-        active = SparkSession.getActiveSession()
-        parallelism = active.sparkContext.defaultParallelism if active is not None else 10
-        blocks = max(1, min(parallelism, MAX_ALS_BLOCKS))
     return ALS(
         rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
         userCol="user", itemCol="item", ratingCol="score", coldStartStrategy="drop",
@@ -59,7 +59,7 @@ def train_als(ratings: DataFrame, rank: int = 50, iterations: int = 5, reg: floa
     """Explicit-feedback ALS over all non-NaN rating rows; returns the fitted model."""
     rows = training_rows(ratings)
     check_int_ids(rows)
-    return als_estimator(rank, iterations, reg, seed).fit(als_input(rows))
+    return als_estimator(rank, iterations, reg, seed, als_blocks(rows)).fit(als_input(rows))
 
 
 def model_factors(model) -> DataFrame:
@@ -135,10 +135,10 @@ def grid_rmse(ratings: DataFrame, ranks: Sequence[int], regs: Sequence[float], i
     data = als_input(rows).persist()
     held = als_input(training_rows(validation)).persist() if validation is not None else data
     try:
-        out = []
+        blocks, out = als_blocks(rows), []
         for rank in ranks:
             for reg in regs:
-                model = als_estimator(rank, iterations, reg, seed).fit(data)
+                model = als_estimator(rank, iterations, reg, seed, blocks).fit(data)
                 err = F.col("score") - F.col("prediction")
                 rmse = model.transform(held).agg(F.sqrt(F.avg(err * err))).first()[0]
                 out.append((int(rank), float(reg), float(rmse) if rmse is not None else float("nan")))

@@ -109,16 +109,20 @@ def at_or_before(later_ts: Column, later_id: Column, ts: Column, eid: Column) ->
     return (ts < later_ts) | ((ts == later_ts) & (eid <= later_id))
 
 
-def unseen_candidates(events: DataFrame, sims: DataFrame, ratings: DataFrame, k: int = 20) -> DataFrame:
+def unseen_candidates(events: DataFrame, sims: DataFrame, ratings: DataFrame, k: int = 20,
+                      asked: DataFrame | None = None) -> DataFrame:
     """Neighbours of each event's movie that the user has not rated, best ``k`` by similarity.
 
+    ``asked`` holds the events to answer, all of them by default; ``events``
+    stays the full history that decides what was seen.
+
     Seen movies are every movie the user has in the stored ratings plus the
     movies of the user's events up to and including this one.
     """
     # Events are spread by their id (uniform even when one user is hot) before
     # each one is multiplied by its movie's neighbour list.
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    e = events.select("event_id", "uid", "mid", "timestamp").repartition(parts, "event_id")
+    e = (events if asked is None else asked).select("event_id", "uid", "mid", "timestamp").repartition(parts, "event_id")
     # At most `history` of a movie's neighbours can be seen by the user, so only
     # its best k + history neighbours can reach the top k: an exact cut that
     # keeps a movie with a huge neighbour list from multiplying every event.

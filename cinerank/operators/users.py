@@ -117,7 +117,7 @@ def split_genre_choice(text):
     Inner empty parts stay, trailing empty parts go, and the empty string is
     one empty element.
     """
-    stripped = F.regexp_replace(text, r"\|+$", "")
+    stripped = F.regexp_replace(text, r"\|+\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

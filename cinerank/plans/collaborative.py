@@ -177,7 +177,7 @@ def als_holdout_rmse(spark: SparkSession, tables_dir: str, seed: int = 7, train_
     split = rows.withColumn("is_train", F.rand(seed) < train_share).persist()
     try:
         train = split.where("is_train")
-        model = cf.als_estimator(50, 5, 0.01, seed).fit(cf.als_input(train))
+        model = cf.als_estimator(50, 5, 0.01, seed, cf.als_blocks(train)).fit(cf.als_input(train))
         err = F.col("score") - F.col("prediction")
         train_stats = model.transform(cf.als_input(train)).agg(F.sqrt(F.avg(err * err)).alias("e")).first()
         test = cf.als_input(split.where(~F.col("is_train")))
