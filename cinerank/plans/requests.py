@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, stats, users as users_ops
@@ -191,3 +191,23 @@ def import_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 IMPORT_JSON_DOCUMENTS_SQL = "SELECT uid, username, is_first, genres FROM users"
+
+
+def user_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history page: every rating row of each user named in a history request, newest first.
+
+    Names match exactly; unknown names and users without ratings give no rows.
+    """
+    t = Tables(spark, tables_dir)
+    asked = spark.read.parquet(f"{tables_dir}/history_requests.parquet").select("username").distinct()
+    named = t.users.select("username", "uid").distinct().join(asked, "username", "left_semi")
+    newest = Window.partitionBy("username").orderBy(F.desc("timestamp"), "mid", F.desc("score"))
+    rows = named.join(t.ratings, "uid").withColumn("rank", F.row_number().over(newest))
+    return rows.select("username", "rank", "uid", "mid", "score", "timestamp")
+
+
+USER_RATING_HISTORY_SQL = """
+SELECT username, CAST(row_number() OVER (PARTITION BY username ORDER BY timestamp DESC, mid, score DESC) AS INTEGER) AS rank,
+       uid, mid, score, timestamp
+FROM (SELECT DISTINCT username, uid FROM users WHERE username IN (SELECT username FROM history_requests)) JOIN ratings USING (uid)
+"""
