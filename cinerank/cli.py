@@ -1,6 +1,7 @@
 """Command-line entry points for the batch and streaming jobs.
 
-    python -m cinerank.cli import      --tables DIR --out DIR
+    python -m cinerank.cli import      --source DIR --out DIR   (DIR holds import/movies, import/ratings, import/tags)
+    python -m cinerank.cli apply-writes --tables DIR --out DIR
     python -m cinerank.cli statistics  --tables DIR --out DIR
     python -m cinerank.cli offline     --tables DIR --out DIR [--rank 50 --iterations 5 --reg 0.01 --seed 42]
     python -m cinerank.cli tune        --tables DIR --out DIR [--ranks 30,40,50,60,70 --regs 1,0.1,0.001]
@@ -31,7 +32,7 @@ def _ints(text: str) -> list[int]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cinerank")
-    parser.add_argument("command", choices=["import", "statistics", "offline", "tune", "index", "log-filter",
+    parser.add_argument("command", choices=["import", "apply-writes", "statistics", "offline", "tune", "index", "log-filter",
                                             "ingest", "stream-recs"])
     parser.add_argument("--tables")
     parser.add_argument("--out")
@@ -53,18 +54,26 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.once else None
     if args.command == "import":
         from cinerank.plans.imports import import_source_files
+        from cinerank.sources.textfiles import read_text_folder
 
-        print(import_source_files(Tables(spark, args.tables).import_lines, args.out))
+        lines = read_text_folder(spark, args.source) if args.source else Tables(spark, args.tables).import_lines
+        print(import_source_files(lines, f"{args.out}/import"))
+    elif args.command == "apply-writes":
+        from cinerank.plans.requests import apply_writes
+
+        t = Tables(spark, args.tables)
+        print(apply_writes(t.api_requests, t.users, f"{args.out}/writes"))
     elif args.command == "statistics":
         from cinerank.plans.statistics import statistics_job
 
         t = Tables(spark, args.tables)
-        print(statistics_job(t.ratings, t.movies, args.out))
+        print(statistics_job(t.ratings, t.movies, f"{args.out}/statistics"))
     elif args.command == "offline":
         from cinerank.plans.collaborative import offline_recommendations
 
         t = Tables(spark, args.tables)
-        print(offline_recommendations(t.ratings, t.movies, args.out, args.rank, args.iterations, args.reg, args.seed))
+        print(offline_recommendations(t.ratings, t.movies, f"{args.out}/offline", args.rank, args.iterations, args.reg,
+                                      args.seed))
     elif args.command == "tune":
         from cinerank.plans.collaborative import tune_grid
         from cinerank.sources import snapshots

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import epoch_year_month
-from cinerank.operators.blocked import DEFAULT_BLOCK_ROWS, block_matrix
+from cinerank.operators.blocked import DEFAULT_BLOCK_ROWS, block_matrix, tasks_for
 from cinerank.operators.collaborative import usable_items
 from cinerank.operators.ranking import rank_within
 
@@ -46,6 +46,45 @@ def _unit_rows(items: DataFrame) -> DataFrame:
         "mid", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
 
 
+# Items whose exact neighbours set the number of probed clusters.
+RECALL_SAMPLE = 512
+
+
+def _depth_kernel(centers: np.ndarray, ids: np.ndarray, vecs: np.ndarray, k: int, threshold: float):
+    """For sampled items, their best neighbours in a batch and how far down the sample's cluster order each lives."""
+    order = np.argsort(-(vecs @ centers.T), axis=1, kind="stable")
+    depth = np.argsort(order, axis=1, kind="stable")
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            mids, rows = batch.column("mid").to_numpy(zero_copy_only=False), _matrix_rows(batch.column("v"))
+            home = np.argmax(rows @ centers.T, axis=1)
+            s = vecs @ rows.T
+            s[(s <= threshold) | (ids[:, None] == mids[None, :])] = -np.inf
+            kth = np.partition(s, len(mids) - min(k, len(mids)), axis=1)[:, len(mids) - min(k, len(mids))]
+            i, j = np.nonzero((s > -np.inf) & (s >= kth[:, None]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[i], pa.int64()), pa.array(mids[j], pa.int64()), pa.array(s[i, j], pa.float64()),
+                 pa.array(depth[i, home[j]], pa.int32())], names=["mid", "rid", "r", "depth"])
+    return run
+
+
+def probes_for_recall(units: DataFrame, centers: np.ndarray, k: int, threshold: float, recall: float) -> int:
+    """Fewest clusters to probe so that ``recall`` of the true neighbours of sampled items are met.
+
+    Up to ``RECALL_SAMPLE`` items, chosen by the hash of their id, are compared
+    with every item; at most ``k`` rows for each come back.
+    """
+    sample = units.orderBy(F.xxhash64("mid"), "mid").limit(RECALL_SAMPLE).collect()
+    ids, vecs = np.array([r["mid"] for r in sample], np.int64), np.array([r["v"] for r in sample], np.float64)
+    found = units.mapInArrow(_depth_kernel(centers, ids, vecs, k, threshold), "mid bigint, rid bigint, r double, depth int")
+    best = rank_within(found, ["mid"], [F.col("r").desc(), F.col("rid").asc()], k)
+    depths = np.array([r["depth"] for r in best.select("depth").collect()])
+    return 1 + int(np.quantile(depths, recall, method="higher")) if len(depths) else 1
+
+
 def _probe_kernel(centers: np.ndarray, probes: int):
     def run(batches):
         for batch in batches:
@@ -88,14 +127,15 @@ def _neighbor_kernel(k: int, threshold: float):
     return run
 
 
-def approx_item_neighbors(item_factors: DataFrame, k: int = 20, threshold: float = 0.6, probes: int = 4,
-                          clusters: int | None = None, seed: int = 42, kmeans_iterations: int = 10,
+def approx_item_neighbors(item_factors: DataFrame, k: int = 20, threshold: float = 0.6, probes: int | None = None,
+                          recall: float = 0.96, clusters: int | None = None, seed: int = 42, kmeans_iterations: int = 10,
                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-``k`` cosine neighbours per item without scoring all pairs.
 
     Unit vectors are clustered with k-means (about ``sqrt(n)`` clusters); an
     item is compared only with the items homed in its ``probes`` nearest
-    clusters.  Clusters are cut into blocks of at most ``block_rows`` items,
+    clusters, by default as many as ``recall`` takes on a sample of the items
+    themselves (see ``probes_for_recall``).  Clusters are cut into blocks of at most ``block_rows`` items,
     so a huge cluster becomes many bounded tasks.  Returned similarities are
     exact cosines; only neighbours outside the probed clusters can be missed.
     """
@@ -110,6 +150,8 @@ def approx_item_neighbors(item_factors: DataFrame, k: int = 20, threshold: float
     model = KMeans(k=c, seed=seed, maxIter=kmeans_iterations, featuresCol="vec").fit(units.select(array_to_vector("v").alias("vec")))
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
+    if probes is None:
+        probes = probes_for_recall(units, centers, k, threshold, recall)
     placed = units.mapInArrow(_probe_kernel(centers, min(probes, len(centers))),
                               "mid bigint, home int, probes array<int>")
     placed = placed.join(units, "mid")
@@ -125,8 +167,8 @@ def approx_item_neighbors(item_factors: DataFrame, k: int = 20, threshold: float
         "cluster", "qsub").agg(F.collect_list(F.struct("mid", "v")).alias("rows")).select(
         "cluster", "qsub", F.col("rows.mid").alias("q_ids"), F.col("rows.v").alias("q_vecs"))
     pairs = query_blocks.join(data_blocks, "cluster")
-    tasks = max(1, min(sum(v * v for v in sub_counts.values()) * probes, 4 * placed.sparkSession.sparkContext.defaultParallelism))
-    pairs = pairs.repartition(tasks, "cluster", "qsub", "dsub")
+    n_pairs = sum(v * v for v in sub_counts.values()) * probes
+    pairs = pairs.repartition(tasks_for(placed.sparkSession, n_pairs), "cluster", "qsub", "dsub")
     found = pairs.select("q_ids", "q_vecs", "d_ids", "d_vecs").mapInArrow(
         _neighbor_kernel(k, threshold), "mid bigint, rid bigint, r double")
     ranked = rank_within(found, ["mid"], [F.col("r").desc(), F.col("rid").asc()], k)

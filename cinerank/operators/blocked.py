@@ -108,10 +108,16 @@ def _threshold_kernel(threshold: float):
     return run
 
 
+PAIRS_PER_TASK = 32
+
+
+def tasks_for(spark, n_pairs: int) -> int:
+    """Tasks for ``n_pairs`` block pairs: enough to use every core, and never many pairs in one task."""
+    return max(1, min(n_pairs, max(4 * spark.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))))
+
+
 def _spread(pairs: DataFrame, n_pairs: int) -> DataFrame:
-    spark = pairs.sparkSession
-    tasks = max(1, min(n_pairs, 4 * spark.sparkContext.defaultParallelism))
-    return pairs.repartition(tasks, "lb", "rb")
+    return pairs.repartition(tasks_for(pairs.sparkSession, n_pairs), "lb", "rb")
 
 
 def top_k_products(left: DataFrame, left_id: str, right: DataFrame, right_id: str, k: int,

@@ -111,6 +111,36 @@ def register_users(users: DataFrame, requests: DataFrame) -> DataFrame:
     return users.select("uid", "username", "is_first", "genres").unionByName(new)
 
 
+def write_outcomes(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Every write request with ``applied``, the user's ``uid`` and, where it is not applied, the ``reason``.
+
+    Requests count in order of arrival: a name is known from its first
+    registration on, and only that registration applies.  Requests of other
+    routes are left out.
+    """
+    arrival = F.struct("received_at", "request_id")
+    writes = requests.where(F.col("route").isin(REGISTER_ROUTE, GENRES_ROUTE, RATE_ROUTE, TAG_ROUTE))
+    stored = user_keys(users).select("username", F.col("uid").alias("stored_uid"))
+    registered = writes.where((F.col("route") == REGISTER_ROUTE) & F.col("username").isNotNull()).groupBy("username").agg(
+        F.min(arrival).alias("since"))
+    rows = writes.join(stored, "username", "left").join(registered, "username", "left")
+    is_new, route = F.col("stored_uid").isNull(), F.col("route")
+    complete = (
+        F.when(route == GENRES_ROUTE, F.col("genres").isNotNull())
+        .when(route == RATE_ROUTE, F.col("mid").isNotNull() & F.col("score").isNotNull())
+        .otherwise(F.col("mid").isNotNull() & F.col("tagname").isNotNull())
+    )
+    reason = (
+        F.when(F.col("username").isNull(), "missing username")
+        .when(route == REGISTER_ROUTE, F.when(~is_new | (F.col("since") < arrival), "name is taken"))
+        .when(is_new & ~F.coalesce(F.col("since") < arrival, F.lit(False)), "unknown user")
+        .when(~complete, "missing parameter")
+    )
+    rows = rows.withColumn("reason", reason).withColumn("applied", F.col("reason").isNull())
+    uid = F.when(F.col("applied"), F.coalesce("stored_uid", java_string_hash("username")))
+    return rows.withColumn("uid", uid).drop("stored_uid", "since")
+
+
 def split_genre_choice(text):
     """Split a pipe-joined genre choice as Java's ``String.split`` does.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.operators import catalog, collaborative as cf, lists, stats
+from cinerank.operators import catalog, collaborative as cf, evaluation, fold_in, lists, realtime, stats
 from cinerank.operators import users as users_ops
-from cinerank.session import fresh_location
+from cinerank.plans.realtime import RATING_EVENTS_SQL
+from cinerank.session import fresh_location, materialize
 from cinerank.sources import snapshots
 from cinerank.sources.tables import Tables
 
@@ -122,20 +123,17 @@ def offline_recommendations(ratings: DataFrame, movies: DataFrame, out_root: str
 
     ``user_recs`` holds the best ``k`` catalogue movies per rater with a
     positive prediction; ``movie_recs`` every trained movie's neighbours by
-    factor cosine above ``threshold``.  Both are new versions under
-    ``out_root``, so a rerun replaces rather than doubles them.
+    factor cosine above ``threshold``.  Both form one new version of
+    ``out_root``, so readers never mix the lists of two models.
     """
     model = cf.train_als(ratings, rank=rank, iterations=iterations, reg=reg, seed=seed)
     users, items = cf.user_factor_table(model), cf.item_factor_table(model)
     recs = cf.user_recommendations(users, users, items, movies, k=k)
     sims = cf.item_similarity(items, threshold)
-    version = snapshots.new_version()
-    return {
-        "user_recs": snapshots.publish(lists.nest_ranked(recs, "uid"), f"{out_root}/user_recs", ["uid"],
-                                       version=version),
-        "movie_recs": snapshots.publish(lists.nest_by_score(sims, "mid"), f"{out_root}/movie_recs", ["mid"],
-                                        version=version),
-    }
+    return snapshots.publish_together({
+        "user_recs": (lists.nest_ranked(recs, "uid"), ["uid"]),
+        "movie_recs": (lists.nest_by_score(sims, "mid"), ["mid"]),
+    }, out_root)
 
 
 def train_offline_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,3 +187,40 @@ def als_holdout_rmse(spark: SparkSession, tables_dir: str, seed: int = 7, train_
         split.unpersist()
     schema = "n_train bigint, n_test bigint, n_scored bigint, train_rmse double, test_rmse double"
     return spark.createDataFrame([row], schema)
+
+
+def fold_in_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best 20 movies for raters whom the stored model does not know yet, without training it again."""
+    t = Tables(spark, tables_dir)
+    newcomers = t.ratings.join(t.user_factors.select("uid"), "uid", "left_anti")
+    items = fold_in.finite_items(t.item_factors)
+    users = materialize(fold_in.fold_in_users(newcomers, items, reg=0.01))
+    return cf.user_recommendations(users, users, items, t.movies, k=20)
+
+
+def recommendation_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many recommended movies users later liked, for the stored model and for the most-rated chart."""
+    t = Tables(spark, tables_dir)
+    events = realtime.rating_events(realtime.extract_rating_log(t.rating_log))
+    liked = materialize(evaluation.newly_liked(events, t.ratings))
+    raters = t.ratings.join(liked, "uid", "left_semi")
+    recs = materialize(cf.user_recommendations(raters, t.user_factors, t.item_factors, t.movies, k=20))
+    chart = stats.most_rated_movies(stats.rating_counts(t.ratings), n=20)
+    return evaluation.hit_rates(liked, recs, chart, k=20)
+
+
+RECOMMENDATION_HIT_RATES_SQL = f"""
+WITH recs AS ({USER_RECOMMENDATIONS_SQL}),
+liked AS (SELECT DISTINCT uid, mid FROM ({RATING_EVENTS_SQL}) e
+          WHERE score > 3 AND NOT EXISTS (SELECT 1 FROM ratings x WHERE x.uid = e.uid AND x.mid = e.mid)),
+judged AS (SELECT uid, count(*) AS n FROM liked WHERE uid IN (SELECT uid FROM recs) GROUP BY uid),
+chart AS (SELECT mid, row_number() OVER (ORDER BY count(*) DESC, mid) AS rank FROM ratings GROUP BY mid),
+entries AS (SELECT 'als' AS source, uid, rid AS mid, rank FROM recs
+            UNION ALL SELECT 'popular', uid, mid, rank FROM judged, chart WHERE rank <= 20),
+hit AS (SELECT source, uid, rank, n FROM entries JOIN liked USING (uid, mid) JOIN judged USING (uid)),
+grid AS (SELECT source, CAST(k AS INTEGER) AS k FROM (VALUES ('als'), ('popular')) s(source), range(1, 21) r(k)),
+total AS (SELECT count(*) AS users FROM judged)
+SELECT g.source, g.k, count(h.uid) AS hits, count(DISTINCT h.uid) AS users_hit,
+  count(h.uid) / (g.k * any_value(users)) AS precision, coalesce(sum(1.0::DOUBLE / h.n), 0) / any_value(users) AS recall
+FROM grid g JOIN total ON users > 0 LEFT JOIN hit h ON h.source = g.source AND h.rank <= g.k GROUP BY g.source, g.k
+"""

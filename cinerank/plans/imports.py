@@ -30,31 +30,26 @@ def import_source_files(lines: DataFrame, out_root: str) -> dict[str, str]:
 
     Publishes ``movies``, ``ratings``, ``tags``, the quarantine ``rejects``
     (line id, path, line number, text and reason) and the tag-enriched
-    ``catalog`` under ``out_root``.  All share one version id; a stopped run
-    publishes nothing visible and a rerun adds a newer version.
+    ``catalog`` under ``out_root``.  They become visible together; a stopped
+    run shows nothing and a rerun adds a newer version.
     """
-    version = snapshots.new_version()
     movies = textfiles.load_movies(lines)
     tags = textfiles.load_tags(lines)
-    outputs = {
-        "movies": movies,
-        "ratings": textfiles.load_ratings(lines),
-        "tags": tags,
-        "rejects": textfiles.import_rejects(lines),
-        "catalog": textfiles.catalog_from_lines(movies, tags),
-    }
-    return {
-        name: snapshots.publish(df, f"{out_root}/{name}", sort_keys=["mid"] if name != "rejects" else ["line_id"],
-                                version=version)
-        for name, df in outputs.items()
-    }
+    # Ids after the movie split a much rated or tagged movie over several files.
+    return snapshots.publish_together({
+        "movies": (movies, ["mid"]),
+        "ratings": (textfiles.load_ratings(lines), ["mid", "uid", "timestamp"]),
+        "tags": (tags, ["mid", "uid", "timestamp"]),
+        "rejects": (textfiles.import_rejects(lines), ["line_id"]),
+        "catalog": (textfiles.catalog_from_lines(movies, tags), ["mid"]),
+    }, out_root)
 
 
 def load_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the import job into a fresh folder and returns the published catalog."""
     out_root = fresh_location(spark, "load_source_files")
     import_source_files(Tables(spark, tables_dir).import_lines, out_root)
-    return snapshots.read_latest(spark, f"{out_root}/catalog")
+    return snapshots.read_together(spark, out_root, "catalog")
 
 
 # SQL statements of the same results, over views named like the tables.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, stats, users as users_ops
-from cinerank.session import fresh_location
+from cinerank.session import fresh_location, materialize
 from cinerank.sources import json_docs, snapshots
 from cinerank.sources.tables import Tables
 
@@ -142,6 +142,65 @@ FROM users u LEFT JOIN latest l ON l.username = u.username
 """
 
 
+def apply_writes(requests: DataFrame, users: DataFrame, root: str) -> str:
+    """Apply a request log's registrations, genre choices, ratings and tags as one new version of ``root``.
+
+    A version holds the added ``ratings`` and ``tags``, the whole ``users``
+    table, and the outcome of every request, with those not applied in
+    ``quarantine``.  Its tables become visible together.  Requests that an
+    earlier version decided are skipped, so a log can be given again.  One job
+    at a time may write to a ``root``.
+    """
+    spark = requests.sparkSession
+    if versions := snapshots.complete_versions(spark, root):
+        users = snapshots.read_together(spark, root, "users")
+        decided = spark.read.parquet(*[f"{v}/outcomes" for v in versions]).select("request_id")
+        requests = requests.join(decided, "request_id", "left_anti")
+    outcomes = materialize(users_ops.write_outcomes(requests, users))
+    applied = outcomes.where("applied").withColumn("timestamp", F.unix_seconds("received_at"))
+    everyone = users_ops.register_users(users, applied)
+    snapshots.publish_together({
+        "ratings": (applied.where(F.col("route") == users_ops.RATE_ROUTE).select("request_id", "uid", "mid", "score", "timestamp"), []),
+        "tags": (applied.where(F.col("route") == users_ops.TAG_ROUTE).select(
+            "request_id", "uid", "mid", F.col("tagname").alias("tag"), "timestamp"), []),
+        "users": (users_ops.update_user_genres(everyone, applied), []),
+        "quarantine": (outcomes.where(~F.col("applied")), []),
+        "outcomes": (outcomes.select("request_id", "route", "applied", "uid"), []),
+    }, root)
+    return root
+
+
+def with_applied(stored: DataFrame, root: str, name: str) -> DataFrame:
+    """The ``stored`` ratings or tags together with those that ``apply_writes`` added under ``root``."""
+    spark = stored.sparkSession
+    versions = snapshots.complete_versions(spark, root)
+    if not versions:
+        return stored
+    return stored.unionByName(spark.read.parquet(*[f"{v}/{name}" for v in versions]).select(stored.columns))
+
+
+def apply_logged_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies the whole request log to the stored tables and returns what became of each write request."""
+    t = Tables(spark, tables_dir)
+    root = apply_writes(t.api_requests, t.users, fresh_location(spark, "logged_writes"))
+    return snapshots.read_together(spark, root, "outcomes")
+
+
+APPLY_LOGGED_WRITES_SQL = """
+WITH w AS (SELECT * FROM api_requests
+           WHERE route IN ('users/register', 'users/genres', 'movies/rate/{mid}', 'movies/addtag/{mid}')),
+reg AS (SELECT username, min((received_at, request_id)) AS since FROM w
+        WHERE route = 'users/register' AND username NOT IN (SELECT username FROM users) GROUP BY username)
+SELECT request_id, route, coalesce(CASE
+  WHEN route = 'users/register' THEN reg.since = (received_at, request_id)
+  ELSE (w.username IN (SELECT username FROM users) OR reg.since < (received_at, request_id)) AND CASE route
+    WHEN 'users/genres' THEN genres IS NOT NULL
+    WHEN 'movies/rate/{mid}' THEN mid IS NOT NULL AND score IS NOT NULL
+    ELSE mid IS NOT NULL AND tagname IS NOT NULL END END, false) AS applied
+FROM w LEFT JOIN reg ON reg.username = w.username
+"""
+
+
 def serve_movie_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     details = catalog.movie_details(t.movies, stats.average_scores(t.ratings))

@@ -163,9 +163,9 @@ SCAN_RATINGS_SQL = "SELECT uid, mid, score, \"timestamp\" FROM ratings"
 def statistics_job(ratings: DataFrame, movies: DataFrame, out_root: str, k: int = 10) -> dict[str, str]:
     """Nightly statistics job: publish rating counts, monthly counts, mean scores and genre top lists.
 
-    Every table is written as a new version under ``out_root`` (see
-    :mod:`cinerank.sources.snapshots`), replacing the previous one for
-    readers; a stopped run leaves no partial table behind.  The genre lists
+    All tables form one new version of ``out_root`` (see
+    :mod:`cinerank.sources.snapshots`) that replaces the previous one for
+    readers at once; a stopped run shows nothing.  The genre lists
     are stored as one ``(genre, recs)`` row per genre.
     """
     from cinerank.operators import lists
@@ -173,15 +173,12 @@ def statistics_job(ratings: DataFrame, movies: DataFrame, out_root: str, k: int
 
     averages = stats.average_scores(ratings)
     top = stats.genre_top_movies(stats.genre_members(movies, averages), k=k)
-    version = snapshots.new_version()
-    outputs = {
+    return snapshots.publish_together({
         "rating_counts": (stats.rating_counts(ratings), ["mid"]),
         "monthly_rating_counts": (stats.monthly_rating_counts(ratings), ["mid", "year_month"]),
         "average_scores": (averages, ["mid"]),
         "genre_top_movies": (lists.nest_ranked(top, "genre"), ["genre"]),
-    }
-    return {name: snapshots.publish(df, f"{out_root}/{name}", keys, version=version)
-            for name, (df, keys) in outputs.items()}
+    }, out_root)
 
 
 def compute_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

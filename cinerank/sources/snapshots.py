@@ -44,12 +44,40 @@ def publish(
     return path
 
 
+def publish_together(tables: dict[str, tuple[DataFrame, Sequence[str]]], root: str) -> dict[str, str]:
+    """Write several tables, each with its sort keys, as one new version of ``root``; return their folders.
+
+    The version counts as complete only after the last table is written, so
+    readers see all of its tables or none.
+    """
+    folder = f"{root.rstrip('/')}/v={new_version()}"
+    paths = {}
+    for name, (df, keys) in tables.items():
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+        out.write.parquet(f"{folder}/{name}")
+        paths[name] = f"{folder}/{name}"
+    fs, mark = _fs(df.sparkSession, f"{folder}/_SUCCESS")
+    fs.create(mark).close()
+    return paths
+
+
+def read_together(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of the newest complete version that ``publish_together`` wrote to ``root``."""
+    return read_latest(spark, root, table=name)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as Spark names the files under it."""
+    fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).getPath().toString()
+
+
 def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
     """Folders of the complete versions under ``table_root``, oldest first."""
     fs, root = _fs(spark, table_root)
@@ -69,15 +97,15 @@ def latest_version(spark: SparkSession, table_root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def read_latest(spark: SparkSession, table_root: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """The newest complete version of the table at ``table_root``."""
+def read_latest(spark: SparkSession, table_root: str, fmt: str = "parquet", schema=None, table: str = "") -> DataFrame:
+    """The newest complete version of the table at ``table_root``, or of its member ``table``."""
     path = latest_version(spark, table_root)
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_root}")
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(f"{path}/{table}" if table else path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -8,11 +8,13 @@ table and the quarantine of rejected lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import decimal_double, jtrim, strict_long
 from cinerank.schemas import MOVIE_TEXT_COLUMNS
+from cinerank.session import materialize
+from cinerank.sources.snapshots import qualified
 
 MOVIES_PREFIX = "import/movies/"
 RATINGS_PREFIX = "import/ratings/"
@@ -20,6 +22,27 @@ TAGS_PREFIX = "import/tags/"
 LINE_COLUMNS = ["line_id", "path", "line_no", "value"]
 
 
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files under ``folder`` as ``(line_id, path, line_no, value)``.
+
+    ``path`` is relative to ``folder``; ``line_no`` counts from 1 within the
+    file.  A line feed, a carriage return, or both in a row end a line; the
+    text is kept as it is, but for a byte order mark that opens a file.  Large
+    files are read in many tasks: each numbers the lines of its part, and the
+    counts of the parts before it are added.
+    """
+    found = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"), "value")
+    lines = materialize(found)
+    before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "part").agg(F.min("line_id").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    inside = F.substring(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), len(qualified(spark, folder)) + 2, 2**31 - 1)
+    return lines.join(parts, ["file", "part"]).select(
+        "line_id", inside.alias("path"), (F.col("line_id") + F.col("shift")).alias("line_no"), "value")
+
+
 def _first_failure(*checks: tuple[Column, str]) -> Column:
     """The message of the first failed check, or null when all pass."""
     expr = None

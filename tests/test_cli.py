@@ -13,11 +13,12 @@ def test_batch_jobs(spark, tiny_dir, tmp_path):
     cli.main(["import", "--tables", tiny_dir, "--out", out])
     cli.main(["statistics", "--tables", tiny_dir, "--out", out])
     cli.main(["index", "--tables", tiny_dir, "--out", out])
-    for name in ("movies", "ratings", "tags", "rejects", "catalog", "rating_counts", "monthly_rating_counts",
-                 "average_scores", "genre_top_movies", "postings"):
-        assert snapshots.latest_version(spark, f"{out}/{name}") is not None, name
+    for name in ("rating_counts", "monthly_rating_counts", "average_scores", "genre_top_movies"):
+        assert snapshots.read_together(spark, f"{out}/statistics", name).count() > 0, name
+    assert snapshots.read_together(spark, f"{out}/import", "catalog").count() > 0
+    assert snapshots.latest_version(spark, f"{out}/postings") is not None
     lines = spark.read.parquet(f"{tiny_dir}/import_lines.parquet").count()
-    parts = sum(snapshots.read_latest(spark, f"{out}/{n}").count() for n in ("movies", "ratings", "tags", "rejects"))
+    parts = sum(snapshots.read_together(spark, f"{out}/import", n).count() for n in ("movies", "ratings", "tags", "rejects"))
     assert parts == lines
 
 
