@@ -106,8 +106,12 @@ class LanguageModel:
 def labelled_sample(docs: DataFrame, most: int = SAMPLE_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
     """Whole texts of at most ``most`` documents of each language, chosen by a hash of their ids."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    # Of a common language only ids with low hashes, about twice as many as needed, reach the ordering.
+    sizes = labelled.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_size"))  # one row per language
+    share = F.xxhash64(id_col) / 2.0**64 + 0.5
+    low = labelled.select(id_col, lang_col).join(F.broadcast(sizes), lang_col).where(share * F.col("_size") < 2 * most + 100)
     order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), F.col(id_col))
-    chosen = labelled.select(id_col, lang_col).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most)
+    chosen = low.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most)
     rows = labelled.select(id_col, lang_col, text_col).join(F.broadcast(chosen.select(id_col).distinct()), id_col, "left_semi")
     texts: dict[str, list[str]] = {}
     for _, name, text in sorted(map(tuple, rows.collect()), key=lambda r: r[:2]):
