@@ -99,13 +99,13 @@ def main(argv: list[str] | None = None) -> None:
                                             args.checkpoint, trigger)
         else:
             from cinerank.operators import collaborative as cf
+            from cinerank.session import materialize
             from cinerank.sources import snapshots
 
             t = Tables(spark, args.tables)
             sims_root = f"{args.sink}/similarity"
-            if snapshots.latest_version(spark, sims_root) is None:
-                snapshots.publish(cf.item_similarity(t.item_factors), sims_root, ["mid"])
-            sims = snapshots.read_latest(spark, sims_root)
+            # Each start takes the similarities of the current model.
+            sims = spark.read.parquet(snapshots.publish(materialize(cf.item_similarity(t.item_factors)), sims_root, ["mid", "rid"]))
             query = jobs.start_stream_recommendations(lines, sims, t.ratings, f"{args.sink}/lists",
                                                       f"{args.sink}/seen", args.checkpoint, trigger=trigger)
         query.awaitTermination()
