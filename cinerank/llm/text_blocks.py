@@ -55,18 +55,19 @@ def gather_runs(values: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> n
 def char_kinds() -> np.ndarray:
     """LETTER, NUMBER, SPACE or OTHER for every code point, as the tokenizers library tells them apart.
 
-    The library's byte-level split of one text that holds all code points in
-    order gives the runs of one kind; a probe of each run's first character
-    tells which kind it is.
+    The library's byte-level split of texts that hold all code points in order
+    gives the runs of one kind; a probe of each run's first character tells
+    which kind it is.  Short texts keep the library's memory small.
     """
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    first = 0x80
-    every = "".join(map(chr, (*range(first, 0xD800), *range(0xE000, 0x110000))))
+    first, step = 0x80, 0x800
     kinds = np.full(0x110000, OTHER, np.uint8)
-    for _, (begin, end) in split(every):
-        joins_letter, joins_number = (len(split(f"{a}{every[begin]}")) == 1 for a in "a1")
-        if joins_letter or joins_number:
-            kinds[ord(every[begin]) : ord(every[end - 1]) + 1] = LETTER if joins_letter else NUMBER
+    for start in (first, *range(step, 0xD800, step), *range(0xE000, 0x110000, step)):
+        every = "".join(map(chr, range(start, start // step * step + step)))
+        for _, (begin, end) in split(every):
+            joins_letter, joins_number = (len(split(f"{a}{every[begin]}")) == 1 for a in "a1")
+            if joins_letter or joins_number:
+                kinds[ord(every[begin]) : ord(every[end - 1]) + 1] = LETTER if joins_letter else NUMBER
     for c in range(first):
         kinds[c] = LETTER if chr(c).isalpha() else NUMBER if chr(c).isdigit() else OTHER
     kinds[WHITE_SPACE] = SPACE
