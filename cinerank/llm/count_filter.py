@@ -59,11 +59,11 @@ class CountFilter:
         parts = [segments.get(i, b"") for i in range(1 << lead_bits)]
         return cls(lead_bits, np.frombuffer(b"".join(parts), np.uint8), starts_of(np.fromiter(map(len, parts), np.int64, len(parts))))
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The approximate count of each hashed n-gram, 0 where it is unknown."""
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """The level of each hashed n-gram's count, 0 where it is unknown or its segment is not held; MEANING has the counts."""
         part, keys = lead(hashes, self.lead_bits), hashes & np.uint64(0xFFFFFFFF)
         begin, bits = self.begins[part] * 8, (np.diff(self.begins)[part] * 8).astype(np.uint64)
-        found = np.zeros(len(hashes), np.int64)
+        found = np.zeros(len(hashes), np.uint8)
         left = np.flatnonzero(bits)
         keys, begin, bits = keys[left], begin[left], bits[left]
         for level in range(1, len(LEVELS)):
@@ -76,7 +76,7 @@ class CountFilter:
             if not len(left):
                 break
             found[left] = level
-        return MEANING[found]
+        return found
 
 
 def lead(hashes: np.ndarray, bits: int) -> np.ndarray:

@@ -151,6 +151,27 @@ def test_language_model_scores(spark, docs, nothing):
     assert score_texts(nothing, nothing.doc_id < 9).count() == 0
 
 
+@pytest.mark.parametrize("round_bytes", [1 << 27, 1])
+def test_filter_scores_follow_exact_counts(spark, round_bytes):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(draw.randint(0, 60))) for _ in range(400)]
+    tokens = [["\n", *text.split(), "\n"] for text in texts]
+    seen = Counter(w for own in tokens[:300] for w in own[1:])
+    pairs = Counter(p for own in tokens[:300] for p in zip(own, own[1:]))
+    whole = seen.total() + 0.1 * (len(seen) + 1)
+
+    def chance(a, b):
+        alone = (seen[b] + 0.1) / whole
+        return 0.8 * alone + 0.2 * pairs[a, b] / seen[a] if seen[a] else alone
+
+    rows = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id bigint, text string").repartition(3)
+    found = score_texts(rows, rows.doc_id < 300, round_bytes=round_bytes).collect()
+    assert len(found) == 401
+    # A count is known to within half a doubling, and about one unseen pair in a hundred is taken for a seen one.
+    off = [(r.score - sum(log10(chance(*p)) for p in zip(tokens[r.doc_id or 0], tokens[r.doc_id or 0][1:]))) / r.n_tokens for r in found]
+    assert max(map(abs, off)) < 0.5 and np.mean(np.abs(off)) < 0.05
+
+
 def test_languages(docs, nothing):
     model = LanguageModel({"en": ["the cat and the dog went there with them"] * 3, "de": ["der Hund und die Katze gingen über die Straße"] * 3})
     assert model.predict(["with the other", "über der Straße", None, "12 !"])[0] == ["en", "de", "und", "und"]
