@@ -21,8 +21,14 @@ from cinerank.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language, null and empty ones among them; fill in missing ``lang``."""
-    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), learned_model(docs))
+    """Drop documents without any recognisable language, null and empty ones among them; fill in missing ``lang``.
+
+    Where no document tells its language, none can be learned: all texts with a letter stay, and ``lang`` stays as it is.
+    """
+    model = learned_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
     columns = [F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*columns)
 
