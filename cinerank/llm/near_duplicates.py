@@ -104,14 +104,15 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     id that a chain of links reaches, and ``kept`` marks the document that has
     it.  A text of fewer words is one shingle.  Null, empty and blank texts
     have none and are linked with nothing.  Ids are integers; rows that share
-    an id share its component.  Other columns are not read.
+    an id share its component.  A row without an id joins equal texts that have
+    one, and is linked with nothing else.  Other columns are not read.
 
     The bands find a pair at the limit of 80 % but for 3 in a million.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketch = materialize(texts.mapInArrow(_sketch(words), "id bigint, n_shingles bigint, set binary, keys array<bigint>"))
 
-    distinct = sketch.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("id", "keys")).alias("one"))
+    distinct = sketch.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set").agg(F.min(F.struct("id", "keys")).alias("one"))
     distinct = materialize(distinct.select("set", "one.id", "one.keys"))
     banded = distinct.select("id", F.explode("keys").alias("key"))
     lowest = banded.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -129,7 +130,7 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     groups = distinct.select("set", "id").join(linked, "id", "left").select("set", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     result = sketch.drop("keys").join(groups, "set", "left")
-    return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

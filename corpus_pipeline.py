@@ -34,15 +34,24 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near duplicates."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: that of the smallest id, any one of them if several rows share it.
+
+    Rows are told apart by a stored number, as ids can be missing or repeated.
+    """
+    stored = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    groups = group_near_duplicates(stored.select("row", F.col("doc.text").alias("text")), id_col="row").select("row", "component_id")
+    ids = stored.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first).select("first.row")
+    return stored.join(kept, "row", "left_semi").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of the benchmark; equal texts share a result, whatever their ids."""
+    digest = F.xxhash64("text")
+    found = find_benchmark_passages(docs.select(digest.alias("digest"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="digest")
+    hit = found.where("n_hit > 0").select(F.col("digest").alias("_digest"))
+    return docs.join(hit, digest == F.col("_digest"), "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
