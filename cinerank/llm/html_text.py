@@ -24,6 +24,7 @@ from cinerank.llm.labelled_pages import LABELLED_PAGES
 
 TOKEN = re.compile(
     r"<!--.*?(?:--!?>|$)"
+    r"|<svg(?=[\s/])(?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|$)"
     r"|<[!?/][^>]*(?:>|$)",
@@ -40,6 +41,8 @@ SCOPE = frozenset("html body table td th caption button ul ol dl".split())
 SECTIONS = frozenset("article aside body center div dialog fieldset footer form header hgroup html main menu nav ol section table td tr ul".split())
 TEXT_BLOCK, PLAIN, SECTION = range(3)
 NO_TEXT = frozenset(("head", "button"))
+# Any other element, and any text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta".split())
 
 
 class PageTree:
@@ -82,8 +85,14 @@ class PageTree:
                     return 0
             return 0
 
+        def end_head() -> None:
+            if open_tags[-1][0] == "head":
+                close(len(open_tags) - 1)
+
         def read(part: str) -> None:
             nonlocal linked
+            if hidden and part.strip():
+                end_head()
             if part and not hidden:
                 part = html.unescape(part)
                 text.append(part)
@@ -100,6 +109,8 @@ class PageTree:
                 if depth := innermost((tag,), frozenset()):
                     close(depth)
                 continue
+            if tag not in IN_HEAD:
+                end_head()
             if tag in INLINE:
                 if tag == "br":
                     read(" ")

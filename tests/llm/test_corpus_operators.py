@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
-from cinerank.llm.html_text import extract_text
+from cinerank.llm.html_text import default_model, extract_text
 from cinerank.llm.language_id import LanguageModel, identify_languages
 from cinerank.llm.language_model import score_texts
 from cinerank.llm.near_duplicates import group_near_duplicates
@@ -188,6 +188,13 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in extract_text(rows).orderBy("page_id").collect()] == ["A & b\nOne two three.\nNext <x> line.", "", ""]
 
 
+@pytest.mark.parametrize("head", ["<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>", "<head></head><body>"])
+@pytest.mark.parametrize("image", ["<svg/>", '<svg class="a>b" hidden />', "<svg width=1/><text>no</text></svg>"])
+def test_pages_with_open_heads_and_empty_images(head, image):
+    page = f"<html>{head}<article><h1>A title</h1>{image}<p>One two three.</p><p>Next line.</p></article></html>"
+    assert default_model().main_text([page]) == ["A title\nOne two three.\nNext line."]
+
+
 def test_neighbours_equal_brute_force_on_copies_and_odd_vectors(spark):
     random_vectors = np.random.default_rng(1).normal(size=(300, 8)).round(2)
     random_vectors[100:180] = random_vectors[100]
