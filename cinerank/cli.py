@@ -9,6 +9,11 @@
     python -m cinerank.cli log-filter  --source DIR --sink DIR --checkpoint DIR
     python -m cinerank.cli ingest      --source DIR --sink DIR --checkpoint DIR
     python -m cinerank.cli stream-recs --source DIR --tables DIR --sink DIR --checkpoint DIR
+    python -m cinerank.cli live        --source DIR --tables DIR --sink DIR --checkpoint DIR
+
+``log-filter`` and ``ingest`` read server log lines, ``stream-recs`` the payloads
+that ``log-filter`` forwards, and ``live`` runs both in one process.  With
+``--kafka SERVERS`` the source is a topic, as is the sink of ``log-filter``.
 
 ``--tables`` is a folder of Parquet tables named like :data:`cinerank.schemas.TABLES`.
 Streaming commands run until stopped (2-second micro-batches) unless ``--once``
@@ -33,7 +38,8 @@ def _ints(text: str) -> list[int]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cinerank")
     parser.add_argument("command", choices=["import", "apply-writes", "statistics", "offline", "tune", "index", "log-filter",
-                                            "ingest", "stream-recs"])
+                                            "ingest", "stream-recs", "live"])
+    parser.add_argument("--kafka", metavar="SERVERS")
     parser.add_argument("--tables")
     parser.add_argument("--out")
     parser.add_argument("--source")
@@ -88,27 +94,35 @@ def main(argv: list[str] | None = None) -> None:
         t = Tables(spark, args.tables)
         print(build_search_index(catalog.movies_with_tags(t.movies, catalog.tag_sets(t.tags)), f"{args.out}/postings"))
     else:
-        from cinerank.streaming import jobs
-        from cinerank.streaming.sources import rating_log_files
+        from cinerank.streaming import jobs, sources
+
+        def source(files):
+            return sources.rating_log_kafka(spark, args.kafka, args.source) if args.kafka else files(spark, args.source)
 
-        lines = rating_log_files(spark, args.source)
         if args.command == "log-filter":
-            query = jobs.start_log_filter(lines, args.sink, args.checkpoint, trigger)
+            to = {"sink_format": "kafka", "kafka_options": {"kafka.bootstrap.servers": args.kafka, "topic": args.sink}} if args.kafka else {}
+            queries = [jobs.start_log_filter(source(sources.rating_log_files), args.sink, args.checkpoint, trigger, **to)]
         elif args.command == "ingest":
-            query = jobs.start_event_ingest(lines, f"{args.sink}/events", f"{args.sink}/quarantine",
-                                            args.checkpoint, trigger)
+            queries = [jobs.start_event_ingest(source(sources.rating_log_files), f"{args.sink}/events", f"{args.sink}/quarantine",
+                                               args.checkpoint, trigger)]
         else:
             from cinerank.operators import collaborative as cf
             from cinerank.session import materialize
             from cinerank.sources import snapshots
 
             t = Tables(spark, args.tables)
-            sims_root = f"{args.sink}/similarity"
             # Each start takes the similarities of the current model.
-            sims = spark.read.parquet(snapshots.publish(materialize(cf.item_similarity(t.item_factors)), sims_root, ["mid", "rid"]))
-            query = jobs.start_stream_recommendations(lines, sims, t.ratings, f"{args.sink}/lists",
-                                                      f"{args.sink}/seen", args.checkpoint, trigger=trigger)
-        query.awaitTermination()
+            pairs = materialize(cf.item_similarity(t.item_factors))
+            sims = spark.read.parquet(snapshots.publish(pairs, f"{args.sink}/similarity", ["mid", "rid"]))
+            places = (sims, t.ratings, f"{args.sink}/lists", f"{args.sink}/rated", args.checkpoint)
+            if args.command == "live":
+                queries = jobs.start_live_path(source(sources.rating_log_files), f"{args.sink}/topic", *places, trigger)
+            else:
+                queries = [jobs.start_stream_recommendations(source(sources.rating_payload_files), *places, trigger=trigger)]
+        if trigger is None:
+            spark.streams.awaitAnyTermination()
+        for query in queries:
+            query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -16,6 +16,8 @@ from cinerank.operators.ranking import rank_within, score_desc
 from cinerank.operators.users import USER_RATING_LOG_PREFIX, rating_log_text
 
 LOG_KEY = "log"
+# How Java prints doubles that are not finite.
+NOT_FINITE = r"\A(NaN|-?Infinity)\z"
 HIGH_SCORE = 3.0
 
 
@@ -40,8 +42,11 @@ def extract_rating_log(lines: DataFrame, marker: str = USER_RATING_LOG_PREFIX) -
     )
 
 
-def parse_rating_payloads(payloads: DataFrame, id_col: str = "offset") -> DataFrame:
-    """Payloads ``uid|mid|score|timestamp`` parsed to typed columns, with a ``reason`` for bad ones."""
+def parse_rating_payloads(payloads: DataFrame, id_col: str = "offset", finite: bool = True) -> DataFrame:
+    """Payloads ``uid|mid|score|timestamp`` parsed to typed columns, with a ``reason`` for bad ones.
+
+    Unless ``finite`` is asked for, ``NaN`` and infinite scores are no fault but read as null.
+    """
     fields = F.split(F.col("value"), r"\|", -1)
     uid, mid, ts = strict_long(F.get(fields, 0)), strict_long(F.get(fields, 1)), strict_long(F.get(fields, 3))
     score = decimal_double(F.get(fields, 2), allow_nan=False)
@@ -49,7 +54,7 @@ def parse_rating_payloads(payloads: DataFrame, id_col: str = "offset") -> DataFr
         (F.size(fields) >= 4, "fewer than 4 '|'-separated fields"),
         (uid.isNotNull(), "user id is not a 64-bit integer"),
         (mid.isNotNull(), "movie id is not a 64-bit integer"),
-        (score.isNotNull(), "score is not a finite decimal number"),
+        (score.isNotNull() | F.lit(not finite) & F.get(fields, 2).rlike(NOT_FINITE), "score is not a finite decimal number"),
         (ts.isNotNull(), "timestamp is not a 64-bit integer"),
     ]
     reason: Column | None = None
@@ -197,9 +202,12 @@ def upsert_stream_recs(events: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per user: the scored list of the user's latest event, empty when it has none."""
     latest = latest_events(events)
     lists_ = nest_ranked(scores.join(latest.select("event_id"), "event_id", "left_semi"), "event_id")
-    return latest.join(lists_, "event_id", "left").select(
-        "uid", F.coalesce(F.col("recs"), F.array().cast("array<struct<rid:bigint,r:double>>")).alias("recs")
-    )
+    return latest.join(lists_, "event_id", "left").select("uid", F.coalesce("recs", no_recs()).alias("recs"))
+
+
+def no_recs() -> Column:
+    """The empty list."""
+    return F.array().cast("array<struct<rid:bigint,r:double>>")
 
 
 def pack_recs(recs: Column) -> Column:

@@ -61,10 +61,11 @@ def append_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_increments(spark, f"{root}/ratings_increments").select("uid", "mid", "score", "timestamp")
 
 
+ACCEPTED_RATINGS_SQL = f"""FROM api_requests r JOIN {_USERS1} u ON u.username = r.username
+WHERE r.route = 'movies/rate/{{mid}}' AND r.mid IS NOT NULL AND r.score IS NOT NULL"""
 APPEND_RATINGS_SQL = f"""
 SELECT u.uid, r.mid, r.score, CAST(floor(epoch(r.received_at)) AS BIGINT) AS "timestamp"
-FROM api_requests r JOIN {_USERS1} u ON u.username = r.username
-WHERE r.route = 'movies/rate/{{mid}}' AND r.mid IS NOT NULL AND r.score IS NOT NULL
+{ACCEPTED_RATINGS_SQL}
 """
 
 
@@ -90,24 +91,29 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users_ops.rejected_requests(t.api_requests, t.users)
 
 
-def request_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return users_ops.request_rating_log(t.api_requests, t.users)
+def publish_rating_log(lines: DataFrame, folder: str) -> None:
+    """Append the server's log lines ``(request_id, value)`` to the folder that the log filter reads.
 
+    A line's number is that of its request, so lines stay in order however they are spread over files.
+    """
+    rows = lines.select(F.col("request_id").alias("offset"), F.current_timestamp().alias("logged_at"), "value")
+    rows.write.mode("append").parquet(folder)
 
-def publish_rating_log(lines: DataFrame, folder: str) -> str:
-    """Append log lines to a text folder that a log shipper or file stream reads."""
-    lines.select("value").write.mode("append").text(folder)
-    return folder
+
+def request_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the lines of the logged rating submissions to a log folder and returns that folder's lines."""
+    t = Tables(spark, tables_dir)
+    folder = fresh_location(spark, "request_rating_log")
+    publish_rating_log(users_ops.request_rating_log(t.api_requests, t.users), folder)
+    return spark.read.parquet(folder).select(F.col("offset").alias("request_id"), "value")
 
 
-_JAVA_SCORE = ("CASE WHEN (CAST(score AS VARCHAR) ILIKE '%nan') THEN 'NaN' WHEN score = floor(score) AND abs(score) < 1e7 "
+JAVA_SCORE_SQL = ("CASE WHEN (CAST(score AS VARCHAR) ILIKE '%nan') THEN 'NaN' WHEN score = floor(score) AND abs(score) < 1e7 "
                "THEN CAST(CAST(score AS BIGINT) AS VARCHAR) || '.0' ELSE CAST(score AS VARCHAR) END")
 REQUEST_RATING_LOG_SQL = f"""
-SELECT request_id, 'USER_RATING_LOG_PREFIX' || uid || '|' || mid || '|' || ({_JAVA_SCORE}) || '|' || "timestamp" AS value
+SELECT request_id, 'USER_RATING_LOG_PREFIX' || uid || '|' || mid || '|' || ({JAVA_SCORE_SQL}) || '|' || "timestamp" AS value
 FROM (SELECT r.request_id, u.uid, r.mid, r.score, CAST(floor(epoch(r.received_at)) AS BIGINT) AS "timestamp"
-      FROM api_requests r JOIN {_USERS1} u ON u.username = r.username
-      WHERE r.route = 'movies/rate/{{mid}}' AND r.mid IS NOT NULL AND r.score IS NOT NULL)
+      {ACCEPTED_RATINGS_SQL})
 """
 
 

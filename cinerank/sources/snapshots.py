@@ -111,3 +111,9 @@ def read_latest(spark: SparkSession, table_root: str, fmt: str = "parquet", sche
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)

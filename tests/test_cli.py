@@ -6,6 +6,7 @@ import shutil
 from cinerank import cli
 from cinerank.sources import snapshots
 from cinerank.streaming.batches import read_batches
+from cinerank.streaming.jobs import read_current_lists
 
 
 def test_batch_jobs(spark, tiny_dir, tmp_path):
@@ -31,11 +32,13 @@ def test_streaming_jobs_once(spark, tiny_dir, tmp_path):
               str(tmp_path / "c1"), "--once"])
     cli.main(["ingest", "--source", str(source), "--sink", f"{sink}/ingest", "--checkpoint", str(tmp_path / "c2"),
               "--once"])
-    cli.main(["stream-recs", "--source", str(source), "--tables", tiny_dir, "--sink", f"{sink}/recs",
+    cli.main(["stream-recs", "--source", f"{sink}/filtered", "--tables", tiny_dir, "--sink", f"{sink}/recs",
               "--checkpoint", str(tmp_path / "c3"), "--once"])
+    cli.main(["live", "--source", str(source), "--tables", tiny_dir, "--sink", f"{sink}/live",
+              "--checkpoint", str(tmp_path / "c4"), "--once"])
     kept = spark.read.parquet(f"{sink}/filtered").count()
     events = read_batches(spark, f"{sink}/ingest/events", "event_id bigint").count()
     rejected = read_batches(spark, f"{sink}/ingest/quarantine", "event_id bigint").count()
     assert events + rejected == kept
-    users = read_batches(spark, f"{sink}/recs/lists", "uid bigint, recs string").select("uid").distinct().count()
-    assert users > 0
+    lists = [{r.uid: r.recs for r in read_current_lists(spark, f"{sink}/{job}/lists").collect()} for job in ("recs", "live")]
+    assert lists[0] == lists[1] != {}
