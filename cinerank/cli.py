@@ -3,6 +3,8 @@
     python -m cinerank.cli import      --source DIR --out DIR   (DIR holds import/movies, import/ratings, import/tags)
     python -m cinerank.cli apply-writes --tables DIR --out DIR
     python -m cinerank.cli statistics  --tables DIR --out DIR
+    python -m cinerank.cli refresh-statistics --tables DIR --out DIR   (adds the logged ratings to the stored statistics)
+    python -m cinerank.cli forget-users --tables DIR --source FILE --out DIR   (FILE holds the usernames; DIR must be new)
     python -m cinerank.cli offline     --tables DIR --out DIR [--rank 50 --iterations 5 --reg 0.01 --seed 42]
     python -m cinerank.cli tune        --tables DIR --out DIR [--ranks 30,40,50,60,70 --regs 1,0.1,0.001]
     python -m cinerank.cli index       --tables DIR --out DIR
@@ -37,7 +39,7 @@ def _ints(text: str) -> list[int]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cinerank")
-    parser.add_argument("command", choices=["import", "apply-writes", "statistics", "offline", "tune", "index", "log-filter",
+    parser.add_argument("command", choices=["import", "apply-writes", "statistics", "refresh-statistics", "forget-users", "offline", "tune", "index", "log-filter",
                                             "ingest", "stream-recs", "live"])
     parser.add_argument("--kafka", metavar="SERVERS")
     parser.add_argument("--tables")
@@ -74,6 +76,16 @@ def main(argv: list[str] | None = None) -> None:
 
         t = Tables(spark, args.tables)
         print(statistics_job(t.ratings, t.movies, f"{args.out}/statistics"))
+    elif args.command == "refresh-statistics":
+        from cinerank.operators.users import accepted_ratings
+        from cinerank.plans.statistics import refresh_statistics_job
+
+        t = Tables(spark, args.tables)
+        print(refresh_statistics_job(accepted_ratings(t.api_requests, t.users), t.movies, f"{args.out}/statistics"))
+    elif args.command == "forget-users":
+        from cinerank.plans.erasure import forget_users_job, tables_of_users
+
+        print(forget_users_job(tables_of_users(Tables(spark, args.tables)), spark.read.parquet(args.source), args.out))
     elif args.command == "offline":
         from cinerank.plans.collaborative import offline_recommendations
 

@@ -28,15 +28,19 @@ def rating_log_lines(ratings: DataFrame, marker: str = USER_RATING_LOG_PREFIX) -
     )
 
 
+def log_payload(value: str, marker: str = USER_RATING_LOG_PREFIX) -> Column:
+    """The text between the first and the second marker of a log line; null without a marker."""
+    return F.when(F.col(value).contains(marker), F.split_part(F.col(value), F.lit(marker), F.lit(2)))
+
+
 def extract_rating_log(lines: DataFrame, marker: str = USER_RATING_LOG_PREFIX) -> DataFrame:
     """Lines carrying the marker, reduced to the text between its first and second occurrence.
 
     Works on batch and streaming DataFrames alike; other columns are kept.
     """
-    payload = F.split_part(F.col("value"), F.lit(marker), F.lit(2))
     return (
         lines.where(F.col("value").contains(marker))
-        .withColumn("value", payload)
+        .withColumn("value", log_payload("value", marker))
         .where(F.col("value") != "")
         .withColumn("key", F.lit(LOG_KEY))
     )

@@ -42,22 +42,51 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg_score"))
 
 
+def rating_sums(ratings: DataFrame) -> DataFrame:
+    """Rating rows per movie and the sum of their scores, which add up over parts of the ratings."""
+    return ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("score").alias("score_sum"))
+
+
+def mean_scores(sums: DataFrame) -> DataFrame:
+    """The mean score per movie from its :func:`rating_sums`."""
+    return sums.select("mid", (F.col("score_sum") / F.col("n_ratings")).alias("avg_score"))
+
+
 def genre_table(spark, genres: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
     return spark.createDataFrame([(g,) for g in genres], T.StructType([T.StructField("genre", T.StringType())]))
 
 
-def genre_members(movies: DataFrame, averages: DataFrame, genres: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
-    """Rated catalogue movies paired with every listed genre found in their genre text.
+def movie_genres(movies: DataFrame, genres: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
+    """Catalogue movies paired with every listed genre found in their genre text.
 
     The genre list is a parameter of a few dozen names, so it is broadcast and
     the substring test runs as a nested-loop join on the map side.
     """
-    spark = movies.sparkSession
-    rated = movies.select("mid", F.lower("genres").alias("genres_lc")).join(averages, "mid")
-    listed = F.broadcast(genre_table(spark, genres).withColumn("genre_lc", F.lower("genre")))
-    return rated.join(listed, F.instr(F.col("genres_lc"), F.col("genre_lc")) > 0).select(
-        "genre", "mid", "avg_score"
-    )
+    listed = F.broadcast(genre_table(movies.sparkSession, genres).withColumn("genre_lc", F.lower("genre")))
+    texts = movies.select("mid", F.lower("genres").alias("genres_lc"))
+    return texts.join(listed, F.instr(F.col("genres_lc"), F.col("genre_lc")) > 0).select("genre", "mid")
+
+
+def genre_members(movies: DataFrame, averages: DataFrame, genres: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
+    """Rated catalogue movies paired with every listed genre found in their genre text."""
+    return movie_genres(movies, genres).join(averages, "mid").select("genre", "mid", "avg_score")
+
+
+def user_charts(users: DataFrame, ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
+    """Ratings and mean score of every registered user per month and per genre: ``(username, chart, label, n_ratings, avg_score)``.
+
+    A rating counts under each listed genre of its movie.  Ratings are summed
+    up per uid before names join them, as usernames can share a uid.
+    """
+    people = users.select("username", "uid").distinct()
+    # Partial sums per user, month and movie: both charts add them up.
+    own = ratings.join(people.select("uid").distinct(), "uid", "left_semi")
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")]
+    months = own.groupBy("uid", epoch_year_month("timestamp").cast("string").alias("label")).agg(*sums)
+    rated = own.groupBy("uid", "mid").agg(*sums).join(movie_genres(movies, genres), "mid")
+    per_genre = rated.groupBy("uid", F.col("genre").alias("label")).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    both = months.withColumn("chart", F.lit("month")).unionByName(per_genre.withColumn("chart", F.lit("genre")))
+    return people.join(both, "uid").select("username", "chart", "label", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_score"))
 
 
 def genre_top_movies(members: DataFrame, k: int = 10) -> DataFrame:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinerank.operators import catalog, stats
+from cinerank.operators import catalog, lists, stats
+from cinerank.operators import users as users_ops
+from cinerank.plans.requests import APPEND_RATINGS_SQL
+from cinerank.session import fresh_location, materialize
+from cinerank.sources import snapshots
 from cinerank.sources.tables import Tables, scan_ratings as _scan_ratings
 
 
@@ -160,6 +165,20 @@ def scan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCAN_RATINGS_SQL = "SELECT uid, mid, score, \"timestamp\" FROM ratings"
 
 
+def _publish_statistics(sums: DataFrame, monthly: DataFrame, movies: DataFrame, applied: DataFrame, out_root: str, k: int) -> dict[str, str]:
+    sums = materialize(sums)
+    averages = stats.mean_scores(sums)
+    top = stats.genre_top_movies(stats.genre_members(movies, averages), k=k)
+    return snapshots.publish_together({
+        "rating_sums": (sums, ["mid"]),
+        "rating_counts": (sums.select("mid", "n_ratings"), ["mid"]),
+        "monthly_rating_counts": (monthly, ["mid", "year_month"]),
+        "average_scores": (averages, ["mid"]),
+        "genre_top_movies": (lists.nest_ranked(top, "genre"), ["genre"]),
+        "applied": (applied, []),
+    }, out_root)
+
+
 def statistics_job(ratings: DataFrame, movies: DataFrame, out_root: str, k: int = 10) -> dict[str, str]:
     """Nightly statistics job: publish rating counts, monthly counts, mean scores and genre top lists.
 
@@ -168,23 +187,69 @@ def statistics_job(ratings: DataFrame, movies: DataFrame, out_root: str, k: int
     readers at once; a stopped run shows nothing.  The genre lists
     are stored as one ``(genre, recs)`` row per genre.
     """
-    from cinerank.operators import lists
-    from cinerank.sources import snapshots
+    nothing = ratings.sparkSession.createDataFrame([], "request_id bigint")
+    return _publish_statistics(stats.rating_sums(ratings), stats.monthly_rating_counts(ratings), movies, nothing, out_root, k)
 
-    averages = stats.average_scores(ratings)
-    top = stats.genre_top_movies(stats.genre_members(movies, averages), k=k)
-    return snapshots.publish_together({
-        "rating_counts": (stats.rating_counts(ratings), ["mid"]),
-        "monthly_rating_counts": (stats.monthly_rating_counts(ratings), ["mid", "year_month"]),
-        "average_scores": (averages, ["mid"]),
-        "genre_top_movies": (lists.nest_ranked(top, "genre"), ["genre"]),
-    }, out_root)
+
+def refresh_statistics_job(new_ratings: DataFrame, movies: DataFrame, out_root: str, k: int = 10) -> dict[str, str]:
+    """Add newly submitted ratings to the statistics that :func:`statistics_job` stored at ``out_root``.
+
+    Counts and sums of scores add up, so only the stored statistics, the new
+    ratings and the catalog are read.  Every version keeps the ``request_id``
+    of the ratings it added, and those are skipped from then on: batches can
+    come in any order, overlap, or be applied again after a stop.  One job at a
+    time may write to ``out_root``.
+    """
+    spark = new_ratings.sparkSession
+    versions = snapshots.complete_versions(spark, out_root)
+    if not versions:
+        raise FileNotFoundError(f"no statistics under {out_root}")
+    applied = spark.read.parquet(*[f"{v}/applied" for v in versions])
+    new = materialize(new_ratings.dropDuplicates(["request_id"]).join(applied, "request_id", "left_anti"))
+    sums = spark.read.parquet(f"{versions[-1]}/rating_sums").unionByName(stats.rating_sums(new))
+    monthly = spark.read.parquet(f"{versions[-1]}/monthly_rating_counts").unionByName(stats.monthly_rating_counts(new))
+    return _publish_statistics(
+        sums.groupBy("mid").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("score_sum").alias("score_sum")),
+        materialize(monthly.groupBy("mid", "year_month").agg(F.sum("n_ratings").alias("n_ratings"))),
+        movies, new.select("request_id"), out_root, k)
+
+
+def refresh_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores statistics of the ratings, adds the logged submissions, and returns each movie's count and mean."""
+    t = Tables(spark, tables_dir)
+    root = fresh_location(spark, "refresh_statistics")
+    statistics_job(t.ratings, t.movies, root)
+    paths = refresh_statistics_job(users_ops.accepted_ratings(t.api_requests, t.users), t.movies, root)
+    counts, means = (spark.read.parquet(paths[name]) for name in ("rating_counts", "average_scores"))
+    return counts.join(means, "mid")
+
+
+_ALL_RATINGS = f"(SELECT * FROM ratings UNION ALL {APPEND_RATINGS_SQL})"
+REFRESH_STATISTICS_SQL = f"""
+SELECT mid, count(*) AS n_ratings, CASE WHEN bool_or(CAST(score AS VARCHAR) ILIKE '%nan') THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score
+FROM {_ALL_RATINGS} GROUP BY mid
+"""
+
+
+def user_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stats.user_charts(t.users, t.ratings, t.movies)
+
+
+USER_CHARTS_SQL = f"""
+WITH own AS (SELECT username, mid, score, "timestamp" AS rated_at FROM (SELECT DISTINCT username, uid FROM users) JOIN ratings USING (uid)),
+rows AS (
+  SELECT username, 'month' AS chart, CAST(year(to_timestamp(rated_at)) * 100 + month(to_timestamp(rated_at)) AS VARCHAR) AS label, score FROM own
+  UNION ALL
+  SELECT username, 'genre', g.genre, score FROM own JOIN movies m USING (mid) JOIN {_GENRES} g ON strpos(lower(m.genres), lower(g.genre)) > 0)
+SELECT username, chart, label, count(*) AS n_ratings,
+       CASE WHEN bool_or(CAST(score AS VARCHAR) ILIKE '%nan') THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score
+FROM rows GROUP BY ALL
+"""
 
 
 def compute_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the statistics job into a fresh folder and returns the stored genre lists."""
-    from cinerank.session import fresh_location
-
     t = Tables(spark, tables_dir)
     paths = statistics_job(t.ratings, t.movies, fresh_location(spark, "statistics"))
     return spark.read.parquet(paths["genre_top_movies"])
@@ -197,9 +262,6 @@ SELECT genre, list({{'rid': rid, 'r': r}} ORDER BY rank) AS recs FROM {_TOP} GRO
 
 def publish_average_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the mean scores as a new table version ordered by movie id and reads it back."""
-    from cinerank.session import fresh_location
-    from cinerank.sources import snapshots
-
     root = f"{fresh_location(spark, 'average_scores')}/average_scores"
     snapshots.publish(average_scores(spark, tables_dir), root, sort_keys=["mid"])
     return snapshots.read_latest(spark, root)

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from cinerank.schemas import TABLES
 
 
-def duckdb_connection(tables_dir: str, names: Iterable[str] = TABLES):
+def duckdb_connection(tables_dir: str, names: Iterable[str] = (*TABLES, "history_requests")):
     """A DuckDB connection with one view per stored table, named like the table."""
     import duckdb
 

@@ -3,10 +3,13 @@
 import pytest
 
 from cinerank import schemas
+from cinerank.plans.erasure import forget_users_job
 from cinerank.plans.imports import import_source_files
 from cinerank.plans.requests import apply_writes, with_applied
+from cinerank.plans.statistics import refresh_statistics_job, statistics_job
 from cinerank.sources import snapshots
 from cinerank.sources.textfiles import read_text_folder
+from cinerank.testing import normalize
 
 # Requests made up for the test: (id, minute of arrival, route, username, mid, score, tagname, genres).
 REQUESTS = [
@@ -70,3 +73,38 @@ def test_a_stopped_import_shows_no_table(spark, tiny_dir, tmp_path):
     with pytest.raises(Exception, match="no_such_column"):
         snapshots.publish_together({"movies": (lines, []), "tags": (lines, ["no_such_column"])}, root)
     assert snapshots.latest_version(spark, root).endswith(first["movies"].rsplit("/", 2)[1])
+
+
+def test_refreshed_statistics_equal_a_full_run(spark, tmp_path):
+    nan = float("nan")
+    movies = spark.createDataFrame([(m, "Drama|War" if m % 2 else "drama") for m in range(6)], "mid bigint, genres string")
+    old = spark.createDataFrame([(1, 1, 3.0, 0), (2, 1, nan, 0), (3, 2, 5.0, 10**9), (3, 9, 1.0, 5)], schemas.RATINGS)
+    new = spark.createDataFrame([(i, i, i % 5, i / 2, i * 4_000_000) for i in range(20)], "request_id bigint, uid bigint, mid bigint, score double, timestamp bigint")
+    root, whole = str(tmp_path / "refreshed"), str(tmp_path / "whole")
+    statistics_job(old, movies, root)
+    # Batches overlap, one is empty and one comes twice.
+    for batch in ("request_id >= 12", "request_id < 0", "request_id BETWEEN 5 AND 14", "request_id < 5", "request_id >= 12"):
+        refresh_statistics_job(new.where(batch), movies, root)
+    statistics_job(old.unionByName(new.drop("request_id")), movies, whole)
+    for name in ("rating_counts", "monthly_rating_counts", "average_scores", "genre_top_movies"):
+        got, want = (normalize(snapshots.read_together(spark, r, name).collect()) for r in (root, whole))
+        assert got == want and got, name
+
+
+def test_forgotten_users_leave_no_rows(spark, tmp_path):
+    # Names and log lines made up for the test.
+    users = spark.createDataFrame([(1, "ann", True, []), (1, "bob", True, []), (2, "cy", False, ["x"]), (2, "cy", False, ["x"])], schemas.USERS)
+    tables = {
+        "users": users,
+        "api_requests": spark.createDataFrame([("ann", 1), ("cy", 2), ("Cy", 3), (None, 4)], "username string, request_id bigint"),
+        **{name: spark.createDataFrame([(1, 5), (2, 5), (2, 5), (None, 6)], "uid bigint, mid bigint") for name in ("ratings", "tags", "user_factors")},
+        "rating_log": spark.createDataFrame([(f"GET USER_RATING_LOG_PREFIX{x}",) for x in ("2|1|1.0|1", " +2\t", "2x|1", "22|1", "1|2", "")] + [("2|1",), (None,)], "value string"),
+    }
+    asked = spark.createDataFrame([("ann",), ("cy",), ("cy",), ("nobody",), (None,)], "username string")
+    paths = forget_users_job(tables, asked, str(tmp_path / "first"))
+    left = {name: spark.read.parquet(path) for name, path in paths.items()}
+    assert {name: rows.count() for name, rows in left.items()} == {"users": 1, "api_requests": 2, "ratings": 2, "tags": 2, "user_factors": 2, "rating_log": 6}
+    again = forget_users_job(left, asked, str(tmp_path / "second"))
+    assert all(spark.read.parquet(again[name]).count() == rows.count() for name, rows in left.items())
+    with pytest.raises(FileExistsError):
+        forget_users_job(left, asked, str(tmp_path / "second"))
