@@ -1,6 +1,6 @@
 """Real-time re-ranking, as operators over static DataFrames (batch replay).
 
-The streaming job in :mod:`cinerank.streaming.recommendations` runs the same
+The streaming job in :mod:`cinerank.streaming.jobs` runs the same
 operators per micro-batch; running them over the whole log gives the result
 the stream must converge to.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.columns import decimal_double, strict_long
 from cinerank.operators.lists import nest_ranked
 from cinerank.operators.ranking import rank_within, score_desc
+from cinerank.operators.slices import SLICE_EVENTS, latest_events_lists
 from cinerank.operators.users import USER_RATING_LOG_PREFIX, rating_log_text
 
 LOG_KEY = "log"
@@ -81,36 +82,9 @@ def event_order() -> list[Column]:
     return [F.col("timestamp").asc(), F.col("event_id").asc()]
 
 
-# Largest per-user history that one window task handles before the sliced scan takes over.
-MAX_WINDOW_ROWS = 2_000_000
-
-
-def recent_ratings(events: DataFrame, size: int = 20, partitions: int | None = None,
-                   max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """For each event, the user's latest ``size`` events up to and including it, newest first.
-
-    One count finds the busiest user.  While every history fits a task, a
-    window per user computes the lists; beyond that (or when ``partitions`` is
-    given) an ordered scan over range partitions splits a hot user's history
-    across tasks (see :mod:`cinerank.operators.sequences`).  Both give the
-    same rows.
-    """
-    from cinerank.operators.sequences import latest_events_lists
-
-    if partitions is None:
-        busiest = events.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-        if busiest <= max_window_rows:
-            return recent_ratings_window(events, size)
-    return latest_events_lists(events, size, partitions)
-
-
-def recent_ratings_window(events: DataFrame, size: int = 20) -> DataFrame:
-    """The same lists as :func:`recent_ratings` from one window per user (one task per user)."""
-    frame = Window.partitionBy("uid").orderBy(*event_order()).rowsBetween(1 - size, 0)
-    return events.select(
-        "event_id", "uid",
-        F.reverse(F.collect_list(F.struct("mid", "score")).over(frame)).alias("recent"),
-    )
+def recent_ratings(events: DataFrame, size: int = 20, slice_events: int = SLICE_EVENTS) -> DataFrame:
+    """For each event, the user's latest ``size`` events up to and including it, newest first."""
+    return latest_events_lists(events, size, slice_events)
 
 
 def at_or_before(later_ts: Column, later_id: Column, ts: Column, eid: Column) -> Column:

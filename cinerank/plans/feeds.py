@@ -273,7 +273,7 @@ def stream_feed_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame
     without a non-empty list get their genre fallback, as in the live feed.
     """
     from cinerank.operators import realtime as rt
-    from cinerank.operators.sequences import states_after_arrivals
+    from cinerank.operators.slices import states_after_arrivals
     from cinerank.plans.realtime import events_of, similarities
 
     t = Tables(spark, tables_dir)

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cinerank.operators import blocked, catalog, search
@@ -203,8 +204,8 @@ def test_clustered_neighbours_recall(spark, small_dir):
     assert got.where("r <= 0.6 OR mid = rid").count() == 0
 
 
-@pytest.mark.parametrize("partitions", [1, 4, 37])
-def test_recent_lists_do_not_depend_on_slicing(spark, odd_dir, partitions):
+@pytest.mark.parametrize("slice_events", [3, 40, 100_000])
+def test_recent_lists_do_not_depend_on_slicing(spark, odd_dir, slice_events):
     from cinerank.operators import realtime
 
     events = realtime.rating_events(realtime.extract_rating_log(Tables(spark, odd_dir).rating_log))
@@ -214,7 +215,9 @@ def test_recent_lists_do_not_depend_on_slicing(spark, odd_dir, partitions):
                                   F.floor(F.col("id") / 3).cast("bigint").alias("timestamp"))
     events = events.unionByName(hot)
     norm = lambda df: sorted((r.event_id, r.uid, tuple((e.mid, e.score) for e in r.recent)) for r in df.collect())
-    assert norm(realtime.recent_ratings(events, 20, partitions)) == norm(realtime.recent_ratings_window(events, 20))
+    frame = Window.partitionBy("uid").orderBy("timestamp", "event_id").rowsBetween(-19, 0)
+    want = events.select("event_id", "uid", F.reverse(F.collect_list(F.struct("mid", "score")).over(frame)).alias("recent"))
+    assert norm(realtime.recent_ratings(events, 20, slice_events)) == norm(want)
 
 
 def test_documents_round_trip_for_every_kind(spark, odd_dir):
@@ -283,7 +286,7 @@ def test_stream_feed_as_of_request_matches_brute_force(spark, odd_dir):
 
 def test_arrival_states_do_not_depend_on_slicing(spark, odd_dir):
     from cinerank.operators import realtime
-    from cinerank.operators.sequences import states_after_arrivals
+    from cinerank.operators.slices import states_after_arrivals
 
     t = Tables(spark, odd_dir)
     events = realtime.rating_events(realtime.extract_rating_log(t.rating_log)).join(
@@ -296,6 +299,6 @@ def test_arrival_states_do_not_depend_on_slicing(spark, odd_dir):
     events = events.select(*hot.columns).unionByName(hot)
     norm = lambda df: sorted((r.event_id, r.latest_event_id, tuple((e.mid, e.score) for e in r.recent))
                              for r in df.collect())
-    one = norm(states_after_arrivals(events, 20, 1))
-    assert norm(states_after_arrivals(events, 20, 9)) == one
-    assert norm(states_after_arrivals(events, 20, 41)) == one
+    one = norm(states_after_arrivals(events, 20))
+    assert norm(states_after_arrivals(events, 20, 45)) == one
+    assert norm(states_after_arrivals(events, 20, 10)) == one
