@@ -1,11 +1,10 @@
-"""Blocked all-pairs scoring of factor vectors.
-
-Vectors are hashed into blocks of bounded size; each task receives one pair
-of blocks, multiplies them with NumPy and emits only what the caller keeps:
-the best ``k`` per left id, or the pairs above a threshold.  Work stays
-quadratic, as exact all-pairs scoring must be, but task memory is bounded by
-the block size, every block pair runs in parallel, and the shuffle carries
-whole blocks instead of one row per pair.
+"""Products of many factor vectors with many others, in tiles that NumPy multiplies.
+
+``top_k_products`` finds the best right vectors of every left vector without
+shuffling the left ones.  ``similar_pairs`` compares vectors with each other:
+they are hashed into blocks of bounded size, and each task multiplies pairs of
+blocks and emits the pairs above a threshold, so task memory is bounded and the
+shuffle carries whole blocks instead of one row per pair.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.session import materialize
+
 DEFAULT_BLOCK_ROWS = 2048
 PAIR_SCHEMA = "left_id long, right_id long, r double"
 
@@ -57,27 +58,103 @@ def _emit(left_ids, right_ids, rows, cols, scores):
     )
 
 
-def _top_k_kernel(k: int, threshold: float):
+TILE_ROWS = 2048
+CHUNK_BYTES = 64 << 20
+BEST_SCHEMA = "left_id bigint, v array<double>, ids array<bigint>, scores array<double>"
+
+
+def _packed(tile_rows: int):
+    """Vectors in tiles: their ids, their entries, and the length of the longest."""
     def run(batches):
         for batch in batches:
-            l_ids_col, l_vecs_col = batch.column("l_ids"), batch.column("l_vecs")
-            r_ids_col, r_vecs_col = batch.column("r_ids"), batch.column("r_vecs")
-            for i in range(batch.num_rows):
-                left_ids = l_ids_col[i].values.to_numpy(zero_copy_only=False)
-                right_ids = r_ids_col[i].values.to_numpy(zero_copy_only=False)
-                if len(left_ids) == 0 or len(right_ids) == 0:
-                    continue
-                scores = block_matrix(l_vecs_col[i]) @ block_matrix(r_vecs_col[i]).T
-                valid = scores > threshold
-                scores = np.where(valid, scores, -np.inf)
-                m = scores.shape[1]
-                kk = min(k, m)
-                kth = np.partition(scores, m - kk, axis=1)[:, m - kk]
-                # Keep every score tied with the k-th best, so the final merge breaks ties exactly.
-                keep = valid & (scores >= kth[:, None])
-                rows, cols = np.nonzero(keep)
-                if len(rows):
-                    yield _emit(left_ids, right_ids, rows, cols, scores[rows, cols])
+            for first in range(0, batch.num_rows, tile_rows):
+                part = batch.slice(first, tile_rows)
+                ids, vectors = part.column("id").to_numpy(), np.array(part.column("v").to_pylist())
+                longest = float(np.sqrt((vectors**2).sum(axis=1)).max())
+                yield pa.RecordBatch.from_pydict({"length": [longest], "ids": [ids.tobytes()], "vecs": [vectors.tobytes()]})
+
+    return run
+
+
+def _chunks(tiles, chunk_bytes: int):
+    """Tiles in lists of about ``chunk_bytes``."""
+    held, size = [], 0
+    for row in tiles:
+        ids = np.frombuffer(row.ids, np.int64)
+        held.append((row.length, ids, np.frombuffer(row.vecs, np.float64).reshape(len(ids), -1)))
+        size += len(row.vecs)
+        if size >= chunk_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def merge_best(vectors: np.ndarray, tiles: list, ids: np.ndarray, scores: np.ndarray, threshold: float) -> None:
+    """Bring each row's best ``ids`` and ``scores`` up to date with the vectors of ``tiles``, longest ones first.
+
+    No dot product exceeds the product of the two lengths, so a row is done as
+    soon as that cannot beat its last place.
+    """
+    k = ids.shape[1]
+    lengths = np.sqrt((vectors**2).sum(axis=1)) * (1 + 1e-9)
+    for longest, tile_ids, tile in tiles:
+        most = lengths * longest
+        rows = np.flatnonzero((most > threshold) & (most >= scores[:, -1]))
+        if not len(rows):
+            return
+        found = vectors[rows] @ tile.T
+        found[~(found > threshold)] = -np.inf
+        m = found.shape[1]
+        # Keep every score tied with the k-th best, so that ids decide.
+        least = np.maximum(np.partition(found, m - min(k, m), axis=1)[:, m - min(k, m)], scores[rows, -1])
+        at, column = np.nonzero((found >= least[:, None]) & (found > -np.inf))
+        owner = np.concatenate([np.repeat(np.arange(len(rows)), k), at])
+        score = np.concatenate([scores[rows].ravel(), found[at, column]])
+        right = np.concatenate([ids[rows].ravel(), tile_ids[column]])
+        order = np.lexsort((right, -score, owner))
+        first = np.searchsorted(owner[order], np.arange(len(rows)))
+        kept = order[first[:, None] + np.arange(k)]
+        ids[rows], scores[rows] = right[kept], score[kept]
+
+
+def top_k_products(left: DataFrame, left_id: str, right: DataFrame, right_id: str, k: int, threshold: float = float("-inf"),
+                   tile_rows: int = TILE_ROWS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """For every left vector, its best ``k`` right vectors by dot product above ``threshold``: ``(left_id, rank, right_id, r)``.
+
+    The right vectors are sent to all tasks in chunks of bounded size, longest
+    vectors first, and left vectors keep their best ``k`` from chunk to chunk.
+    They stay where they are: nothing of them is shuffled, and a left vector is
+    multiplied only while longer vectors could still enter its list.  Equal
+    scores rank by right id.  Each left id has one vector.
+    """
+    rows = right.select(F.col(right_id).cast("long").alias("id"), F.col("features").cast("array<double>").alias("v"))
+    rows = rows.withColumn("length", _norm(F.col("v"))).where(~F.isnan("length")).orderBy(F.desc("length"))
+    tiles = rows.select("id", "v").mapInArrow(_packed(tile_rows), "length double, ids binary, vecs binary").toLocalIterator()
+    nothing = [F.array().cast(f"array<{kind}>").alias(name) for name, kind in (("ids", "bigint"), ("scores", "double"))]
+    best = left.select(F.col(left_id).cast("long").alias("left_id"), F.col("features").cast("array<double>").alias("v"), *nothing)
+    for n, chunk in enumerate(_chunks(tiles, chunk_bytes)):
+        if n:
+            best = materialize(best)
+        best = best.mapInArrow(_best_of(left.sparkSession.sparkContext.broadcast(chunk), k, threshold), BEST_SCHEMA)
+    entries = best.select("left_id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "e"))
+    return entries.select("left_id", (F.col("place") + 1).alias("rank"), F.col("e.ids").alias("right_id"), F.col("e.scores").alias("r"))
+
+
+def _best_of(chunk, k: int, threshold: float):
+    def run(batches):
+        for whole in batches:
+            for first in range(0, whole.num_rows, TILE_ROWS):
+                batch = whole.slice(first, TILE_ROWS)
+                n, vectors = batch.num_rows, np.array(batch.column("v").to_pylist())
+                ids, scores = np.full((n, k), np.iinfo(np.int64).max), np.full((n, k), -np.inf)
+                for i, (old_ids, old_scores) in enumerate(zip(batch.column("ids").to_pylist(), batch.column("scores").to_pylist(), strict=True)):
+                    ids[i, : len(old_ids)], scores[i, : len(old_scores)] = old_ids, old_scores
+                merge_best(vectors, chunk.value, ids, scores, threshold)
+                used = scores > -np.inf
+                offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(x[used])) for x in (ids, scores)]
+                yield pa.RecordBatch.from_arrays([batch.column("left_id"), batch.column("v"), *lists], names=["left_id", "v", "ids", "scores"])
 
     return run
 
@@ -120,23 +197,6 @@ def _spread(pairs: DataFrame, n_pairs: int) -> DataFrame:
     return pairs.repartition(tasks_for(pairs.sparkSession, n_pairs), "lb", "rb")
 
 
-def top_k_products(left: DataFrame, left_id: str, right: DataFrame, right_id: str, k: int,
-                   threshold: float = float("-inf"), block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """For every left vector, its best ``k`` right vectors by dot product above ``threshold``.
-
-    Returns ``(left_id, right_id, r)`` candidates, at most ``k`` (plus ties)
-    per left id from each right block; rank them afterwards to finish.
-    """
-    n_left, n_right = blocks_needed(left.count(), block_rows), blocks_needed(right.count(), block_rows)
-    lb = factor_blocks(left, left_id, n_left).select(
-        F.col("block").alias("lb"), F.col("ids").alias("l_ids"), F.col("vecs").alias("l_vecs"))
-    rb = factor_blocks(right, right_id, n_right).select(
-        F.col("block").alias("rb"), F.col("ids").alias("r_ids"), F.col("vecs").alias("r_vecs"))
-    pairs = lb.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))).join(rb, "rb")
-    pairs = _spread(pairs, n_left * n_right)
-    return pairs.select("l_ids", "l_vecs", "r_ids", "r_vecs").mapInArrow(_top_k_kernel(k, threshold), PAIR_SCHEMA)
-
-
 def similar_pairs(vectors: DataFrame, id_col: str, threshold: float,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every ordered pair of different vectors with cosine strictly above ``threshold``.

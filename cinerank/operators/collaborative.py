@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import all_zero, dot, has_nan
 from cinerank.operators.blocked import similar_pairs, top_k_products
-from cinerank.operators.ranking import rank_within
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -102,14 +101,12 @@ def user_recommendations(raters: DataFrame, user_factors: DataFrame, item_factor
                          catalog: DataFrame, k: int = 20) -> DataFrame:
     """Best ``k`` catalogue movies per rater by predicted score, keeping only scores above zero.
 
-    Already-rated movies stay in.  Scoring is a blocked product of the two
-    factor tables; the catalogue filter is applied before the top-k.
+    Already-rated movies stay in.  The catalogue filter is applied before the top-k.
     """
     users = user_factors.join(raters.select("uid").distinct(), "uid", "left_semi")
     items = item_factors.join(catalog.select("mid").distinct(), "mid", "left_semi")
-    candidates = top_k_products(users, "uid", items, "mid", k=k, threshold=0.0)
-    ranked = rank_within(candidates, ["left_id"], [F.col("r").desc(), F.col("right_id").asc()], k)
-    return ranked.select(F.col("left_id").alias("uid"), "rank", F.col("right_id").alias("rid"), "r")
+    best = top_k_products(users, "uid", items, "mid", k=k, threshold=0.0)
+    return best.select(F.col("left_id").alias("uid"), "rank", F.col("right_id").alias("rid"), "r")
 
 
 def usable_items(item_factors: DataFrame) -> DataFrame:

@@ -107,7 +107,9 @@ def lookup_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
     asks = users_ops.resolve_users(
         t.api_requests.where((F.col("route") == "movies/offline") & (F.col("num") > 0)), t.users
     ).where(F.col("uid").isNotNull())
-    recs = user_recommendations(spark, tables_dir)
+    # Only those who ask are scored.
+    raters = t.ratings.join(asks.select("uid").distinct(), "uid", "left_semi")
+    recs = cf.user_recommendations(raters, t.user_factors, t.item_factors, t.movies, k=20)
     return asks.join(recs, "uid").where(F.col("rank") <= F.col("num")).select("request_id", "rank", "rid", "r")
 
 

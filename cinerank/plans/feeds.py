@@ -22,14 +22,18 @@ def _genre_top(t: Tables) -> DataFrame:
     return stats.genre_top_movies(stats.genre_members(t.movies, stats.average_scores(t.ratings)), k=10)
 
 
-def _user_recs(t: Tables) -> DataFrame:
-    """Model lists of every rater, stored once: feeds read them in several branches."""
-    return materialize(cf.user_recommendations(t.ratings, t.user_factors, t.item_factors, t.movies, k=20))
+def _user_recs(t: Tables, people: DataFrame | None = None) -> DataFrame:
+    """Model lists of all raters, or of those among ``people``, stored once: feeds read them in several branches."""
+    raters = t.ratings if people is None else t.ratings.join(people.select("uid").distinct(), "uid", "left_semi")
+    return materialize(cf.user_recommendations(raters, t.user_factors, t.item_factors, t.movies, k=20))
 
 
-def _ranked_similarity(t: Tables) -> DataFrame:
-    sims = cf.item_similarity(t.item_factors, 0.6)
-    return materialize(rank_within(sims, ["mid"], [F.col("r").desc(), F.col("rid").asc()]))
+def _ranked_similarity(t: Tables, asked: DataFrame | None = None) -> DataFrame:
+    """Similar movies of every movie, or the first ``most`` of those ``asked`` for, as ranked lists."""
+    sims, order = cf.item_similarity(t.item_factors, 0.6), [F.col("r").desc(), F.col("rid").asc()]
+    if asked is None:
+        return materialize(rank_within(sims, ["mid"], order))
+    return materialize(rank_within(sims.join(asked, "mid"), ["mid"], order).where(F.col("rank") <= F.col("most")).drop("most"))
 
 
 def hybrid_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def offline_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.home_feed(t.users, _user_recs(t), "als", _genre_top(t), _details(t), n=20)
 
 
-def _stream_entries(t: Tables) -> DataFrame:
-    return materialize(lists.unnest_ranked(stream_lists(t), "uid"))
+def _stream_entries(t: Tables, people: DataFrame | None = None) -> DataFrame:
+    return materialize(lists.unnest_ranked(stream_lists(t, people), "uid"))
 
 
 def realtime_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,28 +62,21 @@ def cold_start_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.cold_start_users(t.users, _user_recs(t), _genre_top(t))
 
 
-def _feed_requests(t: Tables, route: str) -> DataFrame:
-    asks = t.api_requests.where((F.col("route") == route) & (F.col("num") > 0))
-    return users_ops.resolve_users(asks, t.users).where(F.col("uid").isNotNull()).select(
-        "request_id", "username", "num")
-
-
-def _serve_feed(t: Tables, route: str, feed: DataFrame) -> DataFrame:
-    asks = _feed_requests(t, route)
+def _serve_feed(t: Tables, route: str, source: str, entries_of) -> DataFrame:
+    """The feeds of the users who asked for one, each cut to the requested size; nobody else's is made."""
+    asks = t.api_requests.where((F.col("route") == route) & (F.col("num") > 0)).select("request_id", "username", "num")
+    people = materialize(t.users.join(asks, "username", "left_semi"))
+    feed = feeds.home_feed(people, entries_of(t, people), source, _genre_top(t), _details(t), n=None)
     return asks.join(feed, "username").where(F.col("rank") <= F.col("num")).select(
         "request_id", "rank", "source", "mid", "name", "score")
 
 
 def serve_offline_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    feed = feeds.home_feed(t.users, _user_recs(t), "als", _genre_top(t), _details(t), n=None)
-    return _serve_feed(t, "movies/offline", feed)
+    return _serve_feed(Tables(spark, tables_dir), "movies/offline", "als", _user_recs)
 
 
 def serve_stream_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    feed = feeds.home_feed(t.users, _stream_entries(t), "stream", _genre_top(t), _details(t), n=None)
-    return _serve_feed(t, "movies/stream", feed)
+    return _serve_feed(Tables(spark, tables_dir), "movies/stream", "stream", _stream_entries)
 
 
 def serve_similar_movies(spark: SparkSession, tables_dir: str, cf_share: float = 0.5) -> DataFrame:
@@ -87,8 +84,8 @@ def serve_similar_movies(spark: SparkSession, tables_dir: str, cf_share: float =
     t = Tables(spark, tables_dir)
     asks = t.api_requests.where((F.col("route") == "movies/same/{mid}") & (F.col("num") > 0)).select(
         "request_id", "mid", "num")
-    seeds = asks.select("mid").distinct()
-    cf_list = _ranked_similarity(t).join(seeds, "mid", "left_semi").select("mid", "rank", "rid", "r")
+    seeds = asks.where("mid IS NOT NULL").groupBy("mid").agg(F.max("num").alias("most"))
+    cf_list = _ranked_similarity(t, seeds).select("mid", "rank", "rid", "r")
     content = materialize(search.more_like_this(postings_of(t), n=None, seeds=seeds))
     totals = (
         cf_list.groupBy("mid").agg(F.count(F.lit(1)).alias("n_cf"))

@@ -89,9 +89,8 @@ def test_blocked_products_equal_brute_force(spark, block_rows):
     right[5] = right[4]  # a tie between two candidates
     ldf = spark.createDataFrame([(i, left[i].tolist()) for i in range(23)], "uid bigint, features array<double>")
     rdf = spark.createDataFrame([(100 + j, right[j].tolist()) for j in range(17)], "mid bigint, features array<double>")
-    cand = blocked.top_k_products(ldf, "uid", rdf, "mid", k=3, threshold=0.0, block_rows=block_rows)
-    from cinerank.operators.ranking import rank_within
-    ranked = rank_within(cand, ["left_id"], [F.col("r").desc(), F.col("right_id").asc()], 3)
+    # Tiles and chunks far smaller than in use, so that lists carry over between them.
+    ranked = blocked.top_k_products(ldf, "uid", rdf, "mid", k=3, threshold=0.0, tile_rows=block_rows, chunk_bytes=200)
     got = {(r.left_id, r.rank): (r.right_id, round(r.r, 9)) for r in ranked.collect()}
     want = {}
     scores = left @ right.T
