@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
+from cinerank.llm.member_filter import probably_in
 from cinerank.llm.minhash import BANDS, band_keys, shingle_sets
 from cinerank.llm.text_blocks import blocks
 from cinerank.session import materialize
@@ -49,8 +50,7 @@ def _full_sets(words: int):
             for first, texts in blocks(batch["text"].to_pylist()):
                 shingles, starts = shingle_sets(texts, words)
                 sets = pa.array([shingles[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary())
-                part = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([part["family"], part["id"], sets], ["family", "id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(first, len(texts)), sets], ["id", "shingles"])
 
     return run
 
@@ -119,7 +119,9 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     near = connected_components(banded.join(lowest, "key").select(F.col("id").alias("a"), F.col("low").alias("b")))
     families = materialize(near.select("id", F.col("component").alias("family")))
 
-    sets = materialize(texts.join(families, "id").select("family", "id", "text").mapInArrow(_full_sets(words), "family bigint, id bigint, shingles binary"))
+    # Most texts belong to no family, and stay where they are.
+    sets = texts.where(probably_in(families, "id")(F.col("id"))).mapInArrow(_full_sets(words), "id bigint, shingles binary")
+    sets = materialize(sets.join(families, "id"))
     spread = families.groupBy("family").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, "own").alias("one"), F.greatest(p, "own").alias("two")))

@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on documents with missing labels or ids. All texts are made up."""
 
+from cinerank.llm.member_filter import probably_in, without_members
 from cinerank.llm.near_duplicates import group_near_duplicates
+from cinerank.session import materialize
 from corpus_pipeline import known_language, one_of_each, without_benchmarks
 
 
@@ -13,7 +15,7 @@ def test_texts_stay_when_no_language_can_be_learned(spark):
 def test_one_row_of_each_group_stays_with_missing_and_repeated_ids(spark):
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
     rows = [(7, one), (7, one), (None, one), (9, one + " more"), (None, two), (None, two), (7, three), (5, four), (3, four + " more")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    docs = materialize(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
     kept = {tuple(r) for r in one_of_each(spark, docs, "").collect()}
     assert kept == {(7, one), (None, two), (7, three), (3, four + " more")}
     assert one_of_each(spark, docs, "").count() == 4
@@ -26,3 +28,13 @@ def test_benchmark_texts_go_whatever_their_ids(spark, tmp_path):
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(None, f"see {passage}"), (7, passage), (7, "a clean text"), (None, "another one")], "doc_id bigint, text string")
     assert {r.text for r in without_benchmarks(spark, docs, str(tmp_path)).collect()} == {"a clean text", "another one"}
+
+
+def test_filter_of_members_loses_none(spark):
+    members = spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id")
+    rows = spark.range(3000).selectExpr("id AS doc_id", "id AS x").union(spark.sql("SELECT CAST(NULL AS BIGINT), 1L"))
+    found = rows.where(probably_in(members, "doc_id")(rows.doc_id)).count()
+    assert 1000 <= found < 1010
+    left = without_members(rows, "doc_id", members)
+    assert left.columns == rows.columns and left.count() == 2001 and left.where("doc_id % 3 = 0").count() == 0
+    assert without_members(rows, "doc_id", members.limit(0)).count() == 3001
