@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
 from cinerank.llm.language_id import UNDETERMINED, identify_languages, learned_model
+from cinerank.llm.member_filter import without_members
 from cinerank.llm.near_duplicates import group_near_duplicates
 from cinerank.llm.pii import mask_personal_data
 from cinerank.session import materialize
@@ -33,17 +34,31 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*columns)
 
 
+# Rows that one file may have, so that a file's number and a row's place in it make one number.
+MOST_ROWS_IN_A_FILE = 1 << 36
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``(row, doc)`` with a number for every row of a stored table, made of its file and its place in it."""
+    place = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = place.select("file").distinct()
+    files = materialize(files.withColumn("number", F.row_number().over(Window.orderBy("file"))))  # one row a file
+    return place.join(files, "file").select((F.col("number") * MOST_ROWS_IN_A_FILE + F.col("place")).alias("row"), "doc")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that of the smallest id, any one of them if several rows share it.
 
-    Rows are told apart by a stored number, as ids can be missing or repeated.
+    ``docs`` is a stored table.  Its rows are told apart by their place, as ids can be missing or repeated.
     """
-    stored = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
-    groups = group_near_duplicates(stored.select("row", F.col("doc.text").alias("text")), id_col="row").select("row", "component_id")
-    ids = stored.select("row", F.col("doc.doc_id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
-    kept = groups.join(ids, "row").groupBy("component_id").agg(first).select("first.row")
-    return stored.join(kept, "row", "left_semi").select("doc.*")
+    rows = numbered_rows(docs)
+    groups = materialize(group_near_duplicates(rows.select("row", F.col("doc.text").alias("text")), id_col="row").select("row", "component_id"))
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    members = groups.join(shared, "component_id").join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    gone = materialize(members.select("row").join(first, "row", "left_anti"))
+    return without_members(rows, "row", gone).select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
