@@ -55,9 +55,15 @@ class CountFilter:
     begins: np.ndarray
 
     @classmethod
-    def of(cls, lead_bits: int, segments: dict[int, bytes]) -> CountFilter:
-        parts = [segments.get(i, b"") for i in range(1 << lead_bits)]
-        return cls(lead_bits, np.frombuffer(b"".join(parts), np.uint8), starts_of(np.fromiter(map(len, parts), np.int64, len(parts))))
+    def empty(cls, lead_bits: int, parts: np.ndarray, sizes: np.ndarray) -> CountFilter:
+        """A filter with room for segments ``parts`` of these ``sizes`` in bytes."""
+        every = np.zeros(1 << lead_bits, np.int64)
+        every[parts] = sizes
+        begins = starts_of(every)
+        return cls(lead_bits, np.zeros(begins[-1], np.uint8), begins)
+
+    def fill(self, part: int, bits: bytes) -> None:
+        self.data[self.begins[part] : self.begins[part + 1]] = np.frombuffer(bits, np.uint8)
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """The level of each hashed n-gram's count, 0 where it is unknown or its segment is not held; MEANING has the counts."""

@@ -141,9 +141,15 @@ def _joined_levels(n_texts: int, whole: float, pair_weight: float):
 
 
 def _collected(segments: DataFrame, bits: int) -> tuple[CountFilter, CountFilter]:
-    """Filters of tokens and of pairs; ``segments`` are those of one round."""
-    rows = segments.collect()
-    return tuple(CountFilter.of(bits, {r.part: bytes(r.bits) for r in rows if r.pairs == pairs}) for pairs in (False, True))
+    """Filters of tokens and of pairs; ``segments`` are those of one round, fetched one partition after another."""
+    sizes = segments.select("pairs", "part", F.length("bits").alias("size")).toPandas()  # two rows a segment number at most
+    filters = []
+    for pairs in (False, True):
+        own = sizes[sizes["pairs"] == pairs]
+        filters.append(CountFilter.empty(bits, own["part"].to_numpy(np.int64), own["size"].to_numpy(np.int64)))
+    for row in segments.toLocalIterator():
+        filters[row.pairs].fill(row.part, row.bits)
+    return tuple(filters)
 
 
 def score_texts(
@@ -156,8 +162,8 @@ def score_texts(
     all training tokens.  ``base_score`` is the log10 probability under exact,
     smoothed token counts, and ``score`` under the filter's token and pair
     counts.  A null or empty text is its end token alone.  Tokens are told apart
-    by 64-bit hashes.  Rows that share an id must share their text.  Workers hold
-    about ``round_bytes`` of the filter at a time; the scores do not depend on it.
+    by 64-bit hashes.  Ids may be null or repeated.  Workers hold about ``round_bytes``
+    of the filter at a time; the scores do not depend on it.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
@@ -215,11 +221,11 @@ def score_texts(
     known = materialize(texts.mapInArrow(scored, f"id {id_type}, row bigint, n_tokens bigint, base double, score double, rare array<bigint>"))
     if rounds > 1:
         known = known.drop("score").join(joined, "row")
-    rare = known.select("id", F.explode("rare").alias("token")).groupBy("id", "token").agg(F.count("*").alias("times"))
-    found = rare.join(counts.where(~is_frequent), "token").groupBy("id").agg(F.sum("times").alias("n_found"), F.sum(F.col("times") * F.log10((F.col("n") + SMOOTHING) / whole)).alias("of_found"))
+    rare = known.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count("*").alias("times"))
+    found = rare.join(counts.where(~is_frequent), "token").groupBy("row").agg(F.sum("times").alias("n_found"), F.sum(F.col("times") * F.log10((F.col("n") + SMOOTHING) / whole)).alias("of_found"))
     n_found, of_found = F.coalesce("n_found", F.lit(0)), F.coalesce("of_found", F.lit(0.0))
     unknown = F.size("rare") - n_found
-    return known.join(found, "id", "left").select(
+    return known.join(found, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),

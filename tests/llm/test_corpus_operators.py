@@ -15,6 +15,7 @@ from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
 from cinerank.llm.html_text import default_model, extract_text
 from cinerank.llm.language_id import LanguageModel, identify_languages
+from cinerank.llm import language_model
 from cinerank.llm.language_model import score_texts
 from cinerank.llm.near_duplicates import group_near_duplicates
 from cinerank.llm.nearest_neighbours import nearest_neighbours
@@ -138,8 +139,12 @@ def test_personal_data(spark, docs, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
-def test_language_model_scores(spark, docs, nothing):
-    rows = score_texts(docs, docs.doc_id < 9).collect()
+@pytest.mark.parametrize("frequent_share", [language_model.FREQUENT_SHARE, 0.02])
+def test_language_model_scores(spark, docs, nothing, monkeypatch, frequent_share):
+    # With a large share most tokens are looked up in the stored counts; rows may repeat.
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", frequent_share)
+    held_out = docs.where("doc_id >= 9")
+    rows = score_texts(docs.union(held_out).union(held_out), docs.doc_id < 9).collect()
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"] for i, t in enumerate(ODD)}
     seen = Counter(w for i in range(9) for w in tokens[i])
     whole = seen.total() + 0.1 * (len(seen) + 1)
