@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,31 +12,30 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 26
 
 
-def probably_in(members: DataFrame, id_col: str) -> Callable[[Column], Column]:
-    """A function that tells of a column of ids whether they may be among ``members``.
+def slot_of(ids: Column) -> Column:
+    """Where the filter keeps the bit of an id."""
+    return F.pmod(F.xxhash64(ids), F.lit(SLOTS))
 
-    It is true for every member and for few others.  The filter has a fixed
-    size.  Far more members than it has slots for fill it up; it then lets
-    everything pass, so what follows it has to be exact by itself.
+
+@dataclass
+class MemberFilter:
+    """Tells of an id's slot whether the id may be a member: true for every member and for few others.
+
+    The filter has a fixed size.  Far more members than it has slots for fill
+    it up; it then lets everything pass, so what follows it has to be exact by
+    itself.
     """
-    spark = members.sparkSession
-    slot = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLOTS))
-    words = members.select(F.floor(slot / 64).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")).alias("bit"))
-    set_words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # SLOTS / 64 rows at most
-    bits = np.zeros(SLOTS // 64, np.int64)
-    bits[set_words["word"].to_numpy()] = set_words["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def found(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
-
-    return lambda ids: found(F.pmod(F.xxhash64(ids), F.lit(SLOTS)))
-
-
-def without_members(rows: DataFrame, id_col: str, members: DataFrame) -> DataFrame:
-    """The ``rows`` whose id is not among ``members``, which are few; only rows that pass the filter are shuffled."""
-    may_go = probably_in(members, id_col)
-    some = rows.where(may_go(F.col(id_col))).join(members.select(id_col), id_col, "left_anti").select(rows.columns)
-    return rows.where(~may_go(F.col(id_col))).unionByName(some)
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, members: DataFrame, id_col: str) -> MemberFilter:
+        slot = slot_of(F.col(id_col))
+        words = members.select(F.floor(slot / 64).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")).alias("bit"))
+        set_words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # SLOTS / 64 rows at most
+        bits = np.zeros(SLOTS // 64, np.int64)
+        bits[set_words["word"].to_numpy()] = set_words["bits"].to_numpy()
+        return cls(bits)
+
+    def may_hold(self, slots: np.ndarray) -> np.ndarray:
+        return (self.bits[slots >> 6] >> (slots & 63) & 1).astype(bool)

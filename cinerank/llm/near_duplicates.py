@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.member_filter import probably_in
+from cinerank.llm.member_filter import MemberFilter, slot_of
 from cinerank.llm.minhash import BANDS, band_keys, shingle_sets
 from cinerank.llm.text_blocks import blocks
 from cinerank.session import materialize
@@ -44,9 +44,12 @@ def _sketch(words: int):
     return run
 
 
-def _full_sets(words: int):
+def _full_sets(words: int, members):
+    """The shingle sets of the texts whose ids may be among the broadcast ``members``."""
+
     def run(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(members.value.may_hold(batch["slot"].to_numpy())))
             for first, texts in blocks(batch["text"].to_pylist()):
                 shingles, starts = shingle_sets(texts, words)
                 sets = pa.array([shingles[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary())
@@ -120,7 +123,8 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     families = materialize(near.select("id", F.col("component").alias("family")))
 
     # Most texts belong to no family, and stay where they are.
-    sets = texts.where(probably_in(families, "id")(F.col("id"))).mapInArrow(_full_sets(words), "id bigint, shingles binary")
+    members = docs.sparkSession.sparkContext.broadcast(MemberFilter.of(families, "id"))
+    sets = texts.select("id", "text", slot_of(F.col("id")).alias("slot")).mapInArrow(_full_sets(words, members), "id bigint, shingles binary")
     sets = materialize(sets.join(families, "id"))
     spread = families.groupBy("family").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")

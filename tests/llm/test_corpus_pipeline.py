@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on documents with missing labels or ids. All texts are made up."""
 
-from cinerank.llm.member_filter import probably_in, without_members
+from pyspark.sql import functions as F
+
+from cinerank.llm.member_filter import MemberFilter, slot_of
 from cinerank.llm.near_duplicates import group_near_duplicates
 from cinerank.session import materialize
 from corpus_pipeline import known_language, one_of_each, without_benchmarks
@@ -31,10 +33,8 @@ def test_benchmark_texts_go_whatever_their_ids(spark, tmp_path):
 
 
 def test_filter_of_members_loses_none(spark):
-    members = spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id")
-    rows = spark.range(3000).selectExpr("id AS doc_id", "id AS x").union(spark.sql("SELECT CAST(NULL AS BIGINT), 1L"))
-    found = rows.where(probably_in(members, "doc_id")(rows.doc_id)).count()
-    assert 1000 <= found < 1010
-    left = without_members(rows, "doc_id", members)
-    assert left.columns == rows.columns and left.count() == 2001 and left.where("doc_id % 3 = 0").count() == 0
-    assert without_members(rows, "doc_id", members.limit(0)).count() == 3001
+    members = MemberFilter.of(spark.range(0, 3000, 3), "id")
+    slots = spark.range(3000).select("id", slot_of(F.col("id")).alias("slot")).toPandas()
+    found = members.may_hold(slots["slot"].to_numpy())
+    assert found[slots["id"] % 3 == 0].all() and found.sum() < 1010
+    assert not MemberFilter.of(spark.range(0), "id").may_hold(slots["slot"].to_numpy()).any()
