@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
 from cinerank.llm.language_id import UNDETERMINED, identify_languages, learned_model
-from cinerank.llm.member_filter import without_members
 from cinerank.llm.near_duplicates import group_near_duplicates
 from cinerank.llm.pii import mask_personal_data
 from cinerank.session import materialize
@@ -58,7 +57,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     order = F.struct(F.col("id").isNull(), "id", "row")
     first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
     gone = materialize(members.select("row").join(first, "row", "left_anti"))
-    return without_members(rows, "row", gone).select("doc.*")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
