@@ -83,11 +83,12 @@ def find_benchmark_passages(
     ``n_hit`` counts the words of the document that lie inside any run of
     ``length`` consecutive words of a benchmark item (of the whole item, if it
     is shorter), and ``items`` lists the ids of these items as sorted strings.
-    Null and empty texts have no words and hit nothing.  Rows with equal id and
-    text get equal results.  Other columns are not read.
+    Null and empty texts have no words and hit nothing.  Ids can be missing or
+    repeated; rows with equal texts get equal results.  Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    counted = texts.select("id", "digest", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    # Rows meet by hashes, which exist for missing ids and texts too.
+    texts = docs.select(F.col(id_col).alias("own_id"), F.xxhash64(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    counted = texts.select("own_id", "id", "digest", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     docs = texts.select("id", "digest", words_of(F.col("text")).alias("words"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), words_of(F.col(item_text_col)).alias("words"))
     windows = materialize(_benchmark_windows(items, length).distinct())
@@ -104,7 +105,7 @@ def find_benchmark_passages(
         # A window that holds the gram starts at most so many words before it.
         near.append(found.select("id", "digest", F.struct(F.lit(n).alias("n"), (F.col("place") - n + _gram_words(n)).alias("first"), F.col("place").alias("last")).alias("near")))
     if not near:
-        return counted.select(F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
+        return counted.select(F.col("own_id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
     joint = near[0]
     for more in near[1:]:
         joint = joint.unionByName(more)
@@ -127,7 +128,7 @@ def find_benchmark_passages(
     by_item = hits.select("id", "digest", "passage").distinct().join(windows.select("passage", "item_id"), "passage")
     items_hit = by_item.groupBy("id", "digest").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     result = counted.join(words_hit.join(items_hit, ["id", "digest"]), ["id", "digest"], "left")
-    return result.select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    return result.select(F.col("own_id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
