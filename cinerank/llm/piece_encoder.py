@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from cinerank.llm.text_blocks import blocks, gather_runs, split_pieces, starts_of
 
-# A worker forgets its pieces at this number, so its memory stays bounded.
-MOST_PIECES = 600_000
+# At this number a worker forgets the pieces that it met least, so its memory stays bounded.
+MOST_PIECES = 800_000
 
 
 def read_tokenizer(path: str) -> tuple[str, str]:
@@ -36,11 +36,21 @@ class PieceTable:
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[Sequence[int]]]):
         self.encode_new = encode_new
-        self._forget()
+        self.rows: dict[str, int] = {}  # in the order of the rows
+        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+        self.met = np.zeros(1 << 16, np.int32)  # blocks in which each piece was looked up
 
     def _forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+        """Keep the pieces met in several blocks, at most half of the table."""
+        size = len(self.rows)
+        met = self.met[:size]
+        kept = np.flatnonzero(met > max(1, np.partition(met, size // 2)[size // 2]))
+        starts, lengths = self.ends[kept], self.ends[kept + 1] - self.ends[kept]
+        ids, ends = gather_runs(self.ids, starts, lengths), starts_of(lengths)
+        self.ids[: len(ids)], self.ends[: len(ends)] = ids, ends
+        self.met[: len(kept)], self.met[len(kept) :] = met[kept] // 2, 0
+        pieces = list(self.rows)
+        self.rows = {pieces[at]: row for row, at in enumerate(kept.tolist())}
 
     def _append(self, pieces: list[str]) -> None:
         encoded = list(self.encode_new(pieces))
@@ -49,7 +59,8 @@ class PieceTable:
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), ends[-1]), np.uint32)])
         if size + len(encoded) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(encoded)), np.int64)])
+            more = max(len(self.ends), len(encoded))
+            self.ends, self.met = np.concatenate([self.ends, np.zeros(more, np.int64)]), np.concatenate([self.met, np.zeros(more, np.int32)])
         self.ids[at : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1] - at))
         self.ends[size + 1 : size + 1 + len(encoded)] = ends
         self.rows.update(zip(pieces, range(size, size + len(encoded)), strict=True))
@@ -63,6 +74,7 @@ class PieceTable:
         if new := [piece for piece in distinct if piece not in self.rows]:
             self._append(new)
         rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
+        self.met[rows] += 1
         at = coded.indices.to_numpy()
         starts, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
         return gather_runs(self.ids, starts[at], lengths[at]), lengths[at]

@@ -29,13 +29,15 @@ from cinerank.llm.text_blocks import starts_of
 from cinerank.session import fresh_location
 
 BLOCK_TOKENS = 1 << 19
-STAGED = pa.schema([("part", pa.int32()), ("offset", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
-STAGED_SQL = "part int, offset bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
+STAGED = pa.schema([("part", pa.int32()), ("offset", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary()), ("symbol_counts", pa.binary())])
+STAGED_SQL = "part int, offset bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary, symbol_counts binary"
 BLOCK_SQL = "part int, start bigint, doc_ids array<bigint>, doc_tokens array<bigint>, states binary, words binary, checksum bigint"
 
 
 def _one(schema: pa.Schema, *values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
+    """A single row; Arrow arrays are its lists."""
+    row = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) if isinstance(v, pa.Array) else pa.array([v], f.type) for v, f in zip(values, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(row, schema=schema)
 
 
 def _stage(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_col: str, path: str) -> None:
@@ -48,16 +50,16 @@ def _stage(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_
 
         def block():
             ids = np.concatenate([x for _, _, x in held])
-            return _one(STAGED, part, offset, np.concatenate([d for d, _, _ in held]), np.concatenate([n for _, n, _ in held]), ids.tobytes())
+            doc_ids, doc_tokens = pa.concat_arrays([d for d, _, _ in held]), pa.array(np.concatenate([n for _, n, _ in held]))
+            return _one(STAGED, part, offset, doc_ids, doc_tokens, ids.tobytes(), np.bincount(ids).astype("<u4").tobytes())
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             part = batch["part"][0].as_py()
-            doc_ids = batch["doc_id"].to_numpy()
             for first, ids, counts in encoder.encode(batch["text"].to_pylist()):
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
-                held.append((doc_ids[first : first + len(counts)], counts + 1, ids))
+                held.append((batch["doc_id"].slice(first, len(counts)), counts + 1, ids))
                 size += len(ids)
                 if size >= BLOCK_TOKENS:
                     yield block()
@@ -73,8 +75,8 @@ def _stage(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_
 def _symbol_counts(batches):
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+        for counts in batch["symbol_counts"]:
+            own = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
             if len(own) > len(total):
                 total, own = own, total
             total[: len(own)] += own
@@ -85,15 +87,15 @@ def _symbol_counts(batches):
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode whole texts, append ``end_id`` to each, and write all ids in ascending document order to ``path``.
 
-    A null text holds the end id alone.  Rows that share an id follow one
-    another by text.  Other columns of ``docs`` are not read.
+    A null text holds the end id alone.  Rows without an id come first, and
+    rows that share an id follow one another by text.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     staged_path = fresh_location(spark, "token-ids")
     _stage(docs, read_tokenizer(tokenizer_path)[0], end_id, id_col, text_col, staged_path)
     staged = spark.read.schema(STAGED_SQL).parquet(staged_path)
 
-    counted = staged.select("ids").mapInArrow(_symbol_counts, "symbol bigint, n bigint").groupBy("symbol").agg(F.sum("n").alias("n"))
+    counted = staged.select("symbol_counts").mapInArrow(_symbol_counts, "symbol bigint, n bigint").groupBy("symbol").agg(F.sum("n").alias("n"))
     found = np.array([tuple(r) for r in counted.collect()], np.int64).reshape(-1, 2)  # one row per symbol of the vocabulary
     counts = np.zeros(int(found[:, 0].max(initial=0)) + 1, np.int64)
     counts[found[:, 0]] = found[:, 1]
@@ -110,11 +112,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("states", pa.binary()), ("words", pa.binary()), ("checksum", pa.int64())])
         for batch in batches:
             for i in range(batch.num_rows):
-                part, offset, doc_ids, doc_tokens, ids = (batch[c][i] for c in STAGED.names)
+                part, offset, doc_ids, doc_tokens, ids = (column[i] for column in batch.columns)
                 states, words = coder.encode(np.frombuffer(ids.as_buffer(), "<u4"))
                 yield _one(schema, part.as_py(), begins[part.as_py()] + offset.as_py(), doc_ids.values, doc_tokens.values, states, words, zlib.crc32(ids.as_buffer()))
 
-    staged.mapInArrow(packed, BLOCK_SQL).write.partitionBy("part").option("compression", "none").parquet(f"{path}/blocks")
+    staged.drop("symbol_counts").mapInArrow(packed, BLOCK_SQL).write.partitionBy("part").option("compression", "none").parquet(f"{path}/blocks")
 
 
 def decoded_documents(spark: SparkSession, path: str, describe, schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
 from cinerank.llm.html_text import default_model, extract_text
 from cinerank.llm.language_id import LanguageModel, identify_languages
-from cinerank.llm import language_model
+from cinerank.llm import language_model, piece_encoder
 from cinerank.llm.language_model import score_texts
 from cinerank.llm.near_duplicates import group_near_duplicates
 from cinerank.llm.nearest_neighbours import nearest_neighbours
@@ -66,6 +66,25 @@ def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     assert read_token_files(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_token_files_keep_rows_without_an_id(spark, tmp_path):
+    path, library = tokenizer("byte_bpe_50k.json")
+    rows = [(3, "last"), (None, "b c"), (1, "a"), (None, None), (1, "a")]
+    write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), path, str(tmp_path / "files"))
+    found = [(r.doc_id, r.ids) for r in read_token_files(spark, str(tmp_path / "files")).orderBy("start").collect()]
+    assert found == [(i, [*library.encode(t, add_special_tokens=False).ids, 0]) for i, t in [(None, ""), (None, "b c"), (1, "a"), (1, "a"), (3, "last")]]
+
+
+def test_a_full_piece_table_keeps_frequent_pieces(monkeypatch):
+    monkeypatch.setattr(piece_encoder, "MOST_PIECES", 8)
+    path, library = tokenizer("byte_bpe_50k.json")
+    encoder = piece_encoder.PieceEncoder(piece_encoder.read_tokenizer(path)[0])
+    for i in range(40):
+        text = f"the river rose {i} times, unheard{i * i}of"
+        [(_, ids, _)] = encoder.encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert " river" in encoder.table.rows and len(encoder.table.rows) < 30
+
+
 @pytest.mark.parametrize("size", [0, 1, 200, 50_000])
 def test_range_coder_round_trip(size):
     ids = np.minimum(np.random.default_rng(size).zipf(1.3, size), 999).astype(np.uint32)
@@ -126,6 +145,10 @@ def test_benchmark_passages(spark, docs, nothing):
         assert (row.n_words, row.n_hit, row["items"]) == (len(own), len(hit), sorted(which))
     assert find_benchmark_passages(docs, bench.where("false")).where("n_hit > 0").count() == 0
     assert find_benchmark_passages(nothing, bench).count() == 0
+    unnamed = spark.createDataFrame([(None, t) for t in texts.values()], "doc_id bigint, text string")
+    named = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    hits = [sorted(r.n_hit for r in find_benchmark_passages(d, bench).collect()) for d in (unnamed, named)]
+    assert hits[0] == hits[1] and hits[0][-1] > 0
 
 
 def test_personal_data(spark, docs, nothing):
