@@ -31,16 +31,17 @@ def import_source_files(lines: DataFrame, out_root: str) -> dict[str, str]:
     Publishes ``movies``, ``ratings``, ``tags``, the quarantine ``rejects``
     (line id, path, line number, text and reason) and the tag-enriched
     ``catalog`` under ``out_root``.  They become visible together; a stopped
-    run shows nothing and a rerun adds a newer version.
+    run shows nothing and a rerun adds a newer version.  Each line is parsed once.
     """
-    movies = textfiles.load_movies(lines)
-    tags = textfiles.load_tags(lines)
+    groups = [textfiles.store_parsed(parse(lines)) for parse in (textfiles.parse_movie_lines, textfiles.parse_rating_lines, textfiles.parse_tag_lines)]
+    columns = (textfiles.MOVIE_COLUMNS, textfiles.RATING_COLUMNS, textfiles.TAG_COLUMNS)
+    movies, ratings, tags = (textfiles.valid_rows(group, names) for group, names in zip(groups, columns, strict=True))
     # Ids after the movie split a much rated or tagged movie over several files.
     return snapshots.publish_together({
         "movies": (movies, ["mid"]),
-        "ratings": (textfiles.load_ratings(lines), ["mid", "uid", "timestamp"]),
+        "ratings": (ratings, ["mid", "uid", "timestamp"]),
         "tags": (tags, ["mid", "uid", "timestamp"]),
-        "rejects": (textfiles.import_rejects(lines), ["line_id"]),
+        "rejects": (textfiles.import_rejects(lines, groups), ["line_id"]),
         "catalog": (textfiles.catalog_from_lines(movies, tags), ["mid"]),
     }, out_root)
 

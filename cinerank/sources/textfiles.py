@@ -8,6 +8,8 @@ table and the quarantine of rejected lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,21 +113,34 @@ def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """``parsed`` as a stored table, for jobs that read valid and rejected lines; only rejected ones keep their text."""
+    return materialize(parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+
+
+MOVIE_COLUMNS = ["mid", *MOVIE_TEXT_COLUMNS]
+RATING_COLUMNS = ["uid", "mid", "score", "timestamp"]
+TAG_COLUMNS = ["uid", "mid", "tag", "timestamp"]
+
+
 def load_movies(lines: DataFrame) -> DataFrame:
-    return valid_rows(parse_movie_lines(lines), ["mid", *MOVIE_TEXT_COLUMNS])
+    return valid_rows(parse_movie_lines(lines), MOVIE_COLUMNS)
 
 
 def load_ratings(lines: DataFrame) -> DataFrame:
-    return valid_rows(parse_rating_lines(lines), ["uid", "mid", "score", "timestamp"])
+    return valid_rows(parse_rating_lines(lines), RATING_COLUMNS)
 
 
 def load_tags(lines: DataFrame) -> DataFrame:
-    return valid_rows(parse_tag_lines(lines), ["uid", "mid", "tag", "timestamp"])
+    return valid_rows(parse_tag_lines(lines), TAG_COLUMNS)
+
 
+def import_rejects(lines: DataFrame, groups: Sequence[DataFrame] = ()) -> DataFrame:
+    """Every line that its file group's parser rejects, and every line of an unknown group.
 
-def import_rejects(lines: DataFrame) -> DataFrame:
-    """Every line that its file group's parser rejects, and every line of an unknown group."""
-    groups = [parse_movie_lines(lines), parse_rating_lines(lines), parse_tag_lines(lines)]
+    ``groups`` are the parsed lines of the three file groups, where a job has them already.
+    """
+    groups = groups or [parse_movie_lines(lines), parse_rating_lines(lines), parse_tag_lines(lines)]
     rejected = [g.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason") for g in groups]
     known = (
         F.col("path").startswith(MOVIES_PREFIX)

@@ -7,7 +7,7 @@ from cinerank.plans.erasure import forget_users_job
 from cinerank.plans.imports import import_source_files
 from cinerank.plans.requests import apply_writes, with_applied
 from cinerank.plans.statistics import refresh_statistics_job, statistics_job
-from cinerank.sources import snapshots
+from cinerank.sources import snapshots, textfiles
 from cinerank.sources.textfiles import read_text_folder
 from cinerank.testing import normalize
 
@@ -108,3 +108,18 @@ def test_forgotten_users_leave_no_rows(spark, tmp_path):
     assert all(spark.read.parquet(again[name]).count() == rows.count() for name, rows in left.items())
     with pytest.raises(FileExistsError):
         forget_users_job(left, asked, str(tmp_path / "second"))
+
+
+def test_import_publishes_what_the_parsers_return(spark, tmp_path):
+    # Lines made up for the test: valid, short and non-numeric ones, and a file of no known group.
+    values = [("movies", "7^A^d^90^2001^2001^en^Drama^x^y"), ("movies", "7^A"), ("movies", "x^A^d^90^2001^2001^en^Drama^x^y"), ("ratings", "1,7,4.5,100"), ("ratings", "1,7,4.5,100"),
+              ("ratings", "1,7,,100"), ("tags", "1,7, dark ,100"), ("tags", "1,8,unknown movie,100"), ("tags", "1,7"), ("other", "1"), ("tags", None)]
+    rows = [(i, f"import/{group}/a.csv", i + 1, value) for i, (group, value) in enumerate(values)]
+    lines = spark.createDataFrame(rows, "line_id bigint, path string, line_no bigint, value string")
+    root = str(tmp_path / "import")
+    import_source_files(lines, root)
+    for name, want in {"movies": textfiles.load_movies(lines), "ratings": textfiles.load_ratings(lines), "tags": textfiles.load_tags(lines), "rejects": textfiles.import_rejects(lines)}.items():
+        found = snapshots.read_together(spark, root, name)
+        assert found.columns == want.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, want.collect())) != []
+    assert [(r.mid, r.tags) for r in snapshots.read_together(spark, root, "catalog").collect()] == [(7, "dark")]
