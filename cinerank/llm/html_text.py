@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.labelled_pages import LABELLED_PAGES
 
+# What stands in a tag after its name.  A quote opens a quoted value only right after "=".
+REST = r"(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)?)*+"
 TOKEN = re.compile(
     r"<!--.*?(?:--!?>|$)"
     r"|<svg(?=[\s/])(?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|$)"
+    rf"|<(script|style|noscript|template|textarea|title|iframe|svg|select|object)\b{REST}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({REST})(>|$)"
     r"|<[!?/][^>]*(?:>|$)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -57,6 +59,7 @@ class PageTree:
         open_tags: list[tuple[str, int]] = [("", 0)]  # tag, node; an inline tag shares the node of what holds it
         text: list[str] = []
         linked = at = hidden = links = 0
+        opened: Counter[str] = Counter()  # how many elements of each tag are open
 
         def end_block() -> None:
             nonlocal linked
@@ -73,11 +76,14 @@ class PageTree:
             if any(tag not in INLINE for tag, _ in open_tags[depth:]):
                 end_block()
             for tag, _ in open_tags[depth:]:
+                opened[tag] -= 1
                 hidden -= tag in NO_TEXT
                 links -= tag == "a"
             del open_tags[depth:]
 
         def innermost(tags: Iterable[str], limits: frozenset[str]) -> int:
+            if not any(opened[tag] for tag in tags):
+                return 0
             for depth in range(len(open_tags) - 1, 0, -1):
                 if open_tags[depth][0] in tags:
                     return depth
@@ -116,6 +122,7 @@ class PageTree:
                     read(" ")
                 elif tag not in VOID:
                     open_tags.append((tag, open_tags[-1][1]))
+                    opened[tag] += 1
                     links += tag == "a"
                 continue
             if depth := innermost(("p",), SCOPE):
@@ -129,6 +136,7 @@ class PageTree:
             mark = "main" if "data-main" in attributes else "not" if "data-not" in attributes else ""
             self._add(open_tags[-1][1], [f"tag {tag}", *(f"name {w}" for w in sorted(names))], SECTION if tag in SECTIONS else PLAIN, mark)
             open_tags.append((tag, len(self.parents) - 1))
+            opened[tag] += 1
             hidden += tag in NO_TEXT
         read(page[at:])
         end_block()

@@ -9,6 +9,8 @@ MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News and events</a>
 TEXT = "<p>The river rose during the night. By morning, the bridge was closed to all traffic.</p><p>Short.</p><p>Several families left early, and <a href='/x'>the school</a> stayed shut until noon.</p>"
 MORE = "<h2>What follows</h2><ul><li>Check the water level.</li><li>Keep a lamp ready</li></ul><blockquote><p>We were lucky.</p></blockquote><table><tr><td>Monday</td><td>3.2 m</td></tr></table><pre>level = 3</pre>"
 COMMENTS = "<ol><li><p>Great article, thank you for writing about this.</p></li><li><p>I was there too. It was worse than you say.</p></li></ol>"
+LINKS = "<p><a href='/r'>The full report of the water board</a></p><h2>Sources</h2><ul><li><a href='/1'>Letters of the lock keeper</a></li><li><a href='/2'>Maps of the old harbour</a></li></ul>"
+SOURCES = LINKS * 5  # links are common enough in articles that they alone do not speak against main text
 
 LABELLED_PAGES = [
     f'<body><nav>{MENU}</nav><div class="ad">Buy one lamp today. Get another one free.</div><article data-main><h1>River closes bridge</h1>{TEXT}{MORE}</article><footer>&copy; The Daily Lamp. All rights are with the authors.</footer></body>',
@@ -26,4 +28,7 @@ LABELLED_PAGES = [
     f'<body><nav>{MENU}</nav><article data-main>{TEXT}<section class="comments comment-section" data-not><div class="comment reply"><p>I like it.</p></div><div class="comment"><p>Me too. Well said.</p></div></section><aside data-not><p>More about boats. See inside.</p></aside></article><div id="comments" class="comment-section discussion"><div class="comment"><p>First!</p></div></div></body>',
     f'<body><header>{MENU}</header><main data-main>{TEXT}<form data-not><p>Your name and mail.</p></form><footer data-not><p>Filed under rivers.</p></footer><nav data-not>{MENU}</nav><aside class="related" data-not>{MENU}</aside></main><footer>{MENU}</footer></body>',
     f'<body><article data-main><header><h1>River</h1></header>{TEXT}<aside data-not><p>Facts in short.</p></aside><footer data-not><p>Written by a friend.</p></footer><form data-not><p>Ask us. We answer.</p></form><div class="comments" data-not>{COMMENTS}</div></article></body>',
+    f'<body><nav>{MENU}</nav><article data-main><h1>River</h1>{TEXT}{SOURCES}{TEXT}{SOURCES}</article><footer>{MENU}</footer></body>',
+    f'<body><header>{MENU}</header><main data-main><h1>River</h1>{SOURCES}{TEXT}{SOURCES}<nav data-not>{MENU}</nav></main><aside>{MENU}</aside></body>',
+    f'<body><div class="menu">{MENU}</div><div class="content post-body entry" data-main>{TEXT}{SOURCES}{SOURCES}<div class="related" data-not>{MENU}</div></div><div class="footer">{MENU}</div></body>',
 ]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
-from cinerank.llm.html_text import default_model, extract_text
+from cinerank.llm.html_text import PageTree, default_model, extract_text
 from cinerank.llm.language_id import LanguageModel, identify_languages
 from cinerank.llm import language_model, piece_encoder
 from cinerank.llm.language_model import score_texts
@@ -223,6 +223,20 @@ def test_pages_with_open_heads_and_empty_images(head, image):
     assert default_model().main_text([page]) == ["A title\nOne two three.\nNext line."]
 
 
+def test_links_of_an_article_stay_and_menus_go():
+    # A page made up for the test.
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/a>News</a></li></ul>"
+    page = f"""<body><nav>{menu}</nav><article><h1>A title</h1><p title=don't>First part of it.</p><p><a href=/q>One link</a></p><p class="a>b">Second part of it.</p>
+      <ul><li><a href=/1>Report of the board</a></li><li><a href=/2>Letters of 1911</a></li></ul></article><footer>{menu}</footer></body>"""
+    assert default_model().main_text([page]) == ["A title\nFirst part of it.\nOne link\nSecond part of it.\nReport of the board\nLetters of 1911"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    depth = 50_000
+    tree = PageTree("<body><p>One.</p>" + "<div>" * depth + "Two." + "</div>" * depth)
+    assert [text for _, text in tree.blocks] == ["One.", "Two."] and len(tree.parents) == depth + 5
+
+
 def test_neighbours_equal_brute_force_on_copies_and_odd_vectors(spark):
     random_vectors = np.random.default_rng(1).normal(size=(300, 8)).round(2)
     random_vectors[100:180] = random_vectors[100]
