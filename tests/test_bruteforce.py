@@ -107,6 +107,18 @@ def test_blocked_products_equal_brute_force(spark, block_rows):
     assert got_pairs == want_pairs
 
 
+def test_similar_pairs_shuffle_every_vector_once(spark):
+    vectors = np.random.default_rng(3).normal(size=(40, 4))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "mid bigint, features array<double>")
+    pairs = blocked.similar_pairs(df, "mid", 0.5, block_rows=7, chunk_bytes=500)
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    cos = units @ units.T
+    want = {(i, j) for i in range(40) for j in range(40) if i != j and cos[i, j] > 0.5}
+    got = [(r.left_id, r.right_id) for r in pairs.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_import_accounts_for_every_line(spark, odd_dir):
     t = Tables(spark, odd_dir)
     n = t.import_lines.count()
