@@ -1,6 +1,7 @@
 """Properties of the matrix-factorisation jobs, whose exact factors depend on the solver."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -74,3 +75,9 @@ def test_holdout_error(spark, tiny_dir):
     assert abs(row.n_test / total - 0.2) <= 0.02
     assert 0 < row.n_scored <= row.n_test
     assert math.isfinite(row.train_rmse) and math.isfinite(row.test_rmse) and row.train_rmse < row.test_rmse
+
+
+def test_more_ratings_do_not_mean_more_copies_of_every_vector():
+    rows = lambda n: SimpleNamespace(count=lambda: n)
+    assert cf.als_blocks(rows(55_000_000)) == cf.als_blocks(rows(1_000)) == cf.LEAST_ALS_BLOCKS
+    assert cf.als_blocks(rows(1_000_000_000)) == 20
