@@ -107,6 +107,18 @@ def test_blocked_products_equal_brute_force(spark, block_rows):
     assert got_pairs == want_pairs
 
 
+def test_best_products_are_shared_by_all_tasks_and_exact_in_close_races(spark):
+    rng = np.random.default_rng(8)
+    left, right = rng.normal(size=(64, 4)), np.repeat(rng.normal(size=(6, 4)), 5, axis=0)
+    right *= 1 + 1e-12 * rng.permutation(30)[:, None]  # closer together than single precision can tell
+    ldf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(left)], "uid bigint, features array<double>").coalesce(1)
+    rdf = spark.createDataFrame([(j, v.tolist()) for j, v in enumerate(right)], "mid bigint, features array<double>")
+    best = blocked.top_k_products(ldf, "uid", rdf, "mid", k=7, tile_rows=10)
+    got = {(r.left_id, r.rank): r.right_id for r in best.collect()}
+    assert got == {(i, n): j for i, v in enumerate(left) for n, j in enumerate(np.argsort(-(right @ v), kind="stable")[:7], 1)}
+    assert best.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_similar_pairs_shuffle_every_vector_once(spark):
     vectors = np.random.default_rng(3).normal(size=(40, 4))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
