@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import collaborative as cf
+from cinerank.operators.blocked import squared_errors
 from cinerank.plans import collaborative as plans
 
 
@@ -81,3 +82,22 @@ def test_more_ratings_do_not_mean_more_copies_of_every_vector():
     rows = lambda n: SimpleNamespace(count=lambda: n)
     assert cf.als_blocks(rows(55_000_000)) == cf.als_blocks(rows(1_000)) == cf.LEAST_ALS_BLOCKS
     assert cf.als_blocks(rows(1_000_000_000)) == 20
+
+
+def test_model_error_counts_every_rating_with_a_prediction(spark):
+    ratings = spark.createDataFrame(
+        [(1, 10, 4.0), (1, 10, 4.0), (1, 11, 1.0), (2, 10, float("nan")), (2, 11, 3.0), (3, 10, 5.0), (1, 99, 5.0), (2, 12, 2.0)],
+        "uid bigint, mid bigint, score double")
+    users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.5, 0.0])], "uid bigint, features array<float>")
+    items = spark.createDataFrame([(12, [float("nan"), 0.0]), (11, [2.0, 0.0]), (10, [1.0, 1.0])], "mid bigint, features array<float>")
+    row = cf.rating_rmse(ratings, users, items).first()
+    # Errors: 1, 1 (a repeated row), -1 and 2.
+    assert (row.n, round(row.rmse, 9)) == (4, round(math.sqrt(7 / 4), 9))
+    whole = squared_errors(cf.rated_lists(ratings).join(users, "uid"), items, "mid", chunk_bytes=1)
+    assert whole.agg({"sse": "sum", "n": "sum"}).first().asDict() == {"sum(sse)": 7.0, "sum(n)": 4}
+    assert cf.rating_rmse(ratings.limit(0), users, items).first().asDict() == {"rmse": None, "n": 0}
+
+
+def test_ratings_do_not_carry_vectors_through_a_shuffle(spark, tiny_dir):
+    plan = plans.rating_rmse(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # users with their lists; no join of single ratings with items
