@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -119,6 +120,20 @@ def test_best_products_are_shared_by_all_tasks_and_exact_in_close_races(spark):
     assert best.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_products_are_made_in_small_pieces():
+    rng = np.random.default_rng(11)
+    left, right = rng.normal(size=(1500, 8)), rng.normal(size=(4000, 8))
+    lengths = np.linalg.norm(right, axis=1)
+    right = right[np.argsort(-lengths)]
+    ids, scores = np.full((1500, 5), np.iinfo(np.int64).max), np.full((1500, 5), -np.inf)
+    tracemalloc.start()
+    blocked.merge_best(left, [(lengths.max(), np.arange(4000), right)], ids, scores, 0.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (ids == np.argsort(-(left @ right.T), axis=1)[:, :5]).all()
+    assert peak < 16e6  # all products at once take 24 MB in single precision
+
+
 def test_similar_pairs_shuffle_every_vector_once(spark):
     vectors = np.random.default_rng(3).normal(size=(40, 4))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
