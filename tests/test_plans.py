@@ -3,6 +3,7 @@
 import pytest
 
 from cinerank.plans import collaborative, feeds, realtime, search, statistics
+from cinerank.sources.tables import Tables
 
 
 def physical(df) -> str:
@@ -28,3 +29,18 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, tiny_dir):
     text = physical(statistics.genre_top_movies(spark, tiny_dir))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("plan", [feeds.offline_feed])
+def test_model_lists_are_made_for_registered_users_only(spark, tiny_dir, monkeypatch, plan):
+    asked, make = [], feeds.cf.user_recommendations
+
+    def spy(raters, *rest, **options):
+        asked.append(raters)
+        return make(raters, *rest, **options)
+
+    monkeypatch.setattr(feeds.cf, "user_recommendations", spy)
+    plan(spark, tiny_dir)
+    t = Tables(spark, tiny_dir)
+    assert t.ratings.join(t.users, "uid", "left_anti").count() > 0
+    assert [raters.join(t.users, "uid", "left_anti").count() for raters in asked] == [0]
