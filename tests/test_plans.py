@@ -31,7 +31,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, tiny_dir):
     assert "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize("plan", [feeds.offline_feed])
+@pytest.mark.parametrize("plan", [feeds.offline_feed, feeds.cold_start_users])
 def test_model_lists_are_made_for_registered_users_only(spark, tiny_dir, monkeypatch, plan):
     asked, make = [], feeds.cf.user_recommendations
 
