@@ -25,13 +25,15 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 TILE_DOCS = 512
 TILE_COLUMNS = 4096
+# Hashing takes some fifty bytes a character, in every task at once.
+SKETCH_CHARS = 400_000
 
 
 def _sketch(words: int):
     def run(batches):
         for batch in batches:
             ids = batch["id"]
-            for first, texts in blocks(batch["text"].to_pylist()):
+            for first, texts in blocks(batch["text"].to_pylist(), SKETCH_CHARS):
                 shingles, starts = shingle_sets(texts, words)
                 sizes = np.diff(starts)
                 used = np.flatnonzero(sizes)
@@ -50,7 +52,7 @@ def _full_sets(words: int, members):
     def run(batches):
         for batch in batches:
             batch = batch.filter(pa.array(members.value.may_hold(batch["slot"].to_numpy())))
-            for first, texts in blocks(batch["text"].to_pylist()):
+            for first, texts in blocks(batch["text"].to_pylist(), SKETCH_CHARS):
                 shingles, starts = shingle_sets(texts, words)
                 sets = pa.array([shingles[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(first, len(texts)), sets], ["id", "shingles"])

@@ -125,11 +125,17 @@ def split_pieces(texts: list[str], spaces_join: bool) -> tuple[pa.StringArray, n
     return pieces, kind[at] != SPACE, np.searchsorted(at, firsts)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _MULTIPLIER, np.uint64), np.full(size, _INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_power_tables = [np.ones(1, np.uint64)] * 2
+
+
+def _powers(least: int) -> list[np.ndarray]:
+    """Powers of the multiplier and of its inverse, at least so many; a worker holds no more than its largest block takes."""
+    if len(_power_tables[0]) < least:
+        for i, factor in enumerate((_MULTIPLIER, _INVERSE)):
+            table = np.full(1 << least.bit_length(), factor, np.uint64)
+            table[0] = 1
+            _power_tables[i] = np.multiply.accumulate(table, out=table)
+    return _power_tables
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -165,8 +171,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if not gap[0]:
         edge = np.concatenate([[0], edge])
     begin, end = edge[0::2], edge[1::2]
-    size = 1 << max(int(len(data)).bit_length(), 22)
-    up, down = _powers(size)
+    up, down = _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[: len(data)], out=total[1:])
     return mix((total[end] - total[begin]) * down[begin]), np.searchsorted(begin, firsts)

@@ -3,11 +3,13 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,7 +17,7 @@ from cinerank.llm.bpe_codec import encode_and_decode
 from cinerank.llm.decontamination import find_benchmark_passages
 from cinerank.llm.html_text import PageTree, default_model, extract_text
 from cinerank.llm.language_id import LanguageModel, identify_languages
-from cinerank.llm import language_model, piece_encoder
+from cinerank.llm import language_model, near_duplicates, piece_encoder
 from cinerank.llm.language_model import score_texts
 from cinerank.llm.near_duplicates import group_near_duplicates
 from cinerank.llm.nearest_neighbours import nearest_neighbours
@@ -250,3 +252,15 @@ def test_neighbours_equal_brute_force_on_copies_and_odd_vectors(spark):
         hits += len({*want} & {r.vec_id for r in found if r.query_id == q})
     assert len(found) == 15 * 20 and hits >= 0.95 * len(found)
     assert nearest_neighbours(table.where("false"), lambda i: i % 20 == 0).count() == 0
+
+
+def test_sketches_take_little_memory_beside_the_texts():
+    # Made-up texts of 4,000 characters.
+    texts = pa.array([" ".join(str(i * 7919 + j) for j in range(500)) for i in range(1000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), texts], ["id", "text"])
+    tracemalloc.start()
+    sketches = [part.num_rows for part in near_duplicates._sketch(5)([batch])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sketches) == 1000
+    assert peak < 80e6
